@@ -55,15 +55,19 @@ _SUMMARY_SCHEMA = T.StructType([
     T.StructField("_slice", T.LongType()),
     T.StructField("_init", T.LongType()),
     T.StructField("far_exit", T.LongType()),
+    T.StructField("far_open", T.LongType()),
     T.StructField("init_exit", T.LongType()),
+    T.StructField("init_open", T.LongType()),
     T.StructField("bp_enter", T.ArrayType(T.LongType())),
     T.StructField("bp_exit", T.ArrayType(T.LongType())),
+    T.StructField("bp_open", T.ArrayType(T.LongType())),
 ])
 
 _ENTER_SCHEMA = T.StructType([
     T.StructField("_user", T.StringType()),
     T.StructField("_slice", T.LongType()),
     T.StructField("_enter", T.LongType()),
+    T.StructField("_enter_open", T.LongType()),
 ])
 
 
@@ -77,7 +81,8 @@ class _Slice:
         self.both_pos = np.flatnonzero(kind == KIND_BOTH)
         self.either_pos = np.flatnonzero(kind == KIND_EITHER)
         self.either_ts = ts[self.either_pos]
-        self._memo: dict[int, int] = {}
+        # pos -> (time of the slice's last acceptance, last opener after pos)
+        self._memo: dict[int, tuple] = {}
 
     def _first_either_from(self, threshold: int) -> int:
         k = np.searchsorted(self.either_ts, threshold, side="left")
@@ -100,28 +105,34 @@ class _Slice:
         """Next accepted position after an acceptance at ``pos``."""
         return min(self._next_both_after(pos), self._first_either_from(int(self.ts[pos]) + self.ttl))
 
-    def exit_from(self, pos: int) -> int:
-        """Time of the slice's last acceptance when ``pos`` is accepted first."""
+    def chain_from(self, pos: int) -> tuple:
+        """(last acceptance time, last session opener after ``pos``) once ``pos`` is accepted."""
         path = []
-        result = None
-        while True:
-            if pos in self._memo:
-                result = self._memo[pos]
-                break
+        while pos not in self._memo:
             path.append(pos)
             nxt = self.next_accept(pos)
             if nxt >= self.n:
-                result = int(self.ts[pos])
+                self._memo[pos] = (int(self.ts[pos]), None)
+                path.pop()
                 break
             pos = nxt
-        for p in path:
-            self._memo[p] = result
-        return result
-
-    def exit_for(self, enter):
-        """State leaving the slice, or None when nothing in it is accepted."""
+        for p in reversed(path):
+            nxt = self.next_accept(p)
+            exit_s, after = self._memo[nxt]
+            opens = int(self.ts[p]) <= int(self.ts[nxt]) - self.ttl
+            self._memo[p] = (exit_s, after if after is not None else (int(self.ts[nxt]) if opens else None))
+        return self._memo[pos] if not path else self._memo[path[0]]
+
+    def exit_for(self, enter) -> tuple:
+        """(state leaving the slice, last opener in it) for an entering state; Nones when nothing is accepted."""
         first = self.first_accept(enter)
-        return self.exit_from(first) if first < self.n else None
+        if first >= self.n:
+            return None, None
+        exit_s, after = self.chain_from(first)
+        if after is None:
+            live = enter is not None and enter > int(self.ts[first]) - self.ttl
+            after = None if live else int(self.ts[first])
+        return exit_s, after
 
     def accepted_mask(self, enter) -> np.ndarray:
         mask = np.zeros(self.n, dtype=bool)
@@ -170,16 +181,18 @@ def _group_bounds(users: list, slices: list) -> list[tuple[int, int]]:
     return bounds
 
 
-def _scan_exit(ts: list, kind: list, lo: int, hi: int, enter, ttl_s: int):
-    """Sequential replay of ts[lo:hi] from ``enter``; last accepted time or None."""
-    state, accepted_any = enter, False
+def _scan_exit(ts: list, kind: list, lo: int, hi: int, enter, ttl_s: int) -> tuple:
+    """Sequential replay of ts[lo:hi] from ``enter``: (last accepted time, last opener), or Nones."""
+    state, accepted_any, opener = enter, False, None
     for i in range(lo, hi):
         t = ts[i]
         active = state is not None and state > t - ttl_s
         k = kind[i]
         if k == KIND_BOTH or (k == KIND_EITHER and not active):
+            if not active:
+                opener = t
             state, accepted_any = t, True
-    return state if accepted_any else None
+    return (state, opener) if accepted_any else (None, None)
 
 
 # Slices longer than this are summarised by binary-search jumps instead of replays.
@@ -194,10 +207,10 @@ def _summarise_slice(ts: list, kind: list, lo: int, hi: int, start: int, init, t
         def exit_for(enter):
             return _scan_exit(ts, kind, lo, hi, enter, ttl_s)
     far = exit_for(None)
-    init_exit = exit_for(init) if init is not None else None
+    init_out = exit_for(init) if init is not None else (None, None)
     # Entering states S - ttl + 1 .. S - 1 can still be live in the slice; the
     # outcome changes only where L + ttl passes the time of a one-of-two login.
-    bp_enter, bp_exit = [], []
+    bp_enter, bp_exit, bp_open = [], [], []
     first_enter, last_enter = start - ttl_s + 1, start - 1
     if first_enter <= last_enter:
         cands = {first_enter}
@@ -211,9 +224,13 @@ def _summarise_slice(ts: list, kind: list, lo: int, hi: int, start: int, init, t
             out = exit_for(e)
             if out != prev:
                 bp_enter.append(e)
-                bp_exit.append(out)
+                bp_exit.append(out[0])
+                bp_open.append(out[1])
                 prev = out
-    return far, init_exit, bp_enter, bp_exit
+    return far, init_out, bp_enter, bp_exit, bp_open
+
+
+_SUMMARY_LONGS = ("_init", "far_exit", "far_open", "init_exit", "init_open")
 
 
 def _summarise_fn(ttl_s: int):
@@ -224,19 +241,22 @@ def _summarise_fn(ttl_s: int):
             ts = pdf["_ts"].tolist()
             kind = pdf["_kind"].tolist()
             inits = pdf["_init"].tolist()
-            rows = {k: [] for k in ("_user", "_slice", "_init", "far_exit", "init_exit", "bp_enter", "bp_exit")}
+            rows = {f.name: [] for f in _SUMMARY_SCHEMA.fields}
             for lo, hi in _group_bounds(users, slices):
                 init = _optional_long(inits[lo])
-                far, init_exit, bpe, bpx = _summarise_slice(ts, kind, lo, hi, int(slices[lo]), init, ttl_s)
+                far, init_out, bpe, bpx, bpo = _summarise_slice(ts, kind, lo, hi, int(slices[lo]), init, ttl_s)
                 rows["_user"].append(users[lo])
                 rows["_slice"].append(int(slices[lo]))
                 rows["_init"].append(init)
-                rows["far_exit"].append(far)
-                rows["init_exit"].append(init_exit)
+                rows["far_exit"].append(far[0])
+                rows["far_open"].append(far[1])
+                rows["init_exit"].append(init_out[0])
+                rows["init_open"].append(init_out[1])
                 rows["bp_enter"].append(bpe)
                 rows["bp_exit"].append(bpx)
+                rows["bp_open"].append(bpo)
             out = pd.DataFrame(rows)
-            for c in ("_init", "far_exit", "init_exit"):
+            for c in _SUMMARY_LONGS:
                 out[c] = pd.array(out[c].tolist(), dtype="Int64")
             yield out
     return summarise
@@ -248,31 +268,35 @@ def _compose_fn(ttl_s: int):
             users = pdf["_user"].tolist()
             starts = pdf["_slice"].tolist()
             inits = pdf["_init"].tolist()
-            far_exits = pdf["far_exit"].tolist()
-            init_exits = pdf["init_exit"].tolist()
+            cols = {c: pdf[c].tolist() for c in ("far_exit", "far_open", "init_exit", "init_open")}
             bp_enters = pdf["bp_enter"].tolist()
             bp_exits = pdf["bp_exit"].tolist()
-            enters = []
-            state, carrying_init, prev_user = None, False, object()
+            bp_opens = pdf["bp_open"].tolist()
+            enters, enter_opens = [], []
+            state, opener, carrying_init, prev_user = None, None, False, object()
             for i, start in enumerate(starts):
                 if users[i] != prev_user:
                     prev_user = users[i]
-                    state = _optional_long(inits[i])
+                    state, opener = _optional_long(inits[i]), None
                     carrying_init = state is not None
                 enters.append(state)
+                enter_opens.append(opener)
                 if carrying_init:
-                    out = _optional_long(init_exits[i])
+                    out, out_open = _optional_long(cols["init_exit"][i]), _optional_long(cols["init_open"][i])
                 elif state is None or state <= int(start) - ttl_s:
-                    out = _optional_long(far_exits[i])
+                    out, out_open = _optional_long(cols["far_exit"][i]), _optional_long(cols["far_open"][i])
                 else:
                     j = bisect_right(list(bp_enters[i]), state) - 1
-                    out = _optional_long(bp_exits[i][j])
+                    out, out_open = _optional_long(bp_exits[i][j]), _optional_long(bp_opens[i][j])
                 if out is not None:
                     state, carrying_init = out, False
+                    if out_open is not None:
+                        opener = out_open
             yield pd.DataFrame({
                 "_user": users,
                 "_slice": pd.array(starts, dtype="int64"),
                 "_enter": pd.array(enters, dtype="Int64"),
+                "_enter_open": pd.array(enter_opens, dtype="Int64"),
             })
     return compose
 
@@ -285,6 +309,7 @@ def _judge_fn(ttl_s: int, out_cols: list[str]):
             ts = pdf["_ts"].tolist()
             kind = pdf["_kind"].tolist()
             enters = pdf["_enter"].tolist()
+            enter_opens = pdf["_enter_open"].tolist()
             n = len(ts)
             active = [False] * n
             accepted = [False] * n
@@ -294,7 +319,7 @@ def _judge_fn(ttl_s: int, out_cols: list[str]):
                 key = (users[i], slices[i])
                 if key != prev:
                     prev = key
-                    state, last_open = _optional_long(enters[i]), None
+                    state, last_open = _optional_long(enters[i]), _optional_long(enter_opens[i])
                 t = ts[i]
                 act = state is not None and state > t - ttl_s
                 k = kind[i]
@@ -303,12 +328,13 @@ def _judge_fn(ttl_s: int, out_cols: list[str]):
                     if not act:
                         last_open = t
                     state = t
-                active[i], accepted[i], opener[i] = act, acc, last_open
+                active[i], accepted[i] = act, acc
+                # A login outside any session (not active, not accepted) has no opener.
+                opener[i] = last_open if (act or acc) else None
             out = pdf[out_cols].copy()
             out["active"] = active
             out["accepted"] = accepted
-            out["session_slice"] = pdf["_slice"].astype("int64")
-            out["slice_opener_s"] = pd.array(opener, dtype="Int64")
+            out["session_start_s"] = pd.array(opener, dtype="Int64")
             yield out
     return judge
 
@@ -326,7 +352,7 @@ def judge_sessions(
     hot_rows: int = 200_000,
     hot_slice_s: int | None = None,
 ) -> DataFrame:
-    """Add ``active``, ``accepted``, ``session_slice`` and ``slice_opener_s`` to every login.
+    """Add ``active``, ``accepted`` and ``session_start_s`` to every login.
 
     ``logins`` holds one row per login with the user key, the event time in
     epoch seconds, the login kind (see :mod:`loginwatch.functions.rules`) and
@@ -334,9 +360,11 @@ def judge_sessions(
     the judging order after the time.  ``initial`` optionally gives a saved
     session time per user as (user, saved_s).
 
-    ``slice_opener_s`` is the time of the latest session-opening login in the
-    same slice up to and including the row (null if none yet); callers use it
-    with ``session_slice`` to rebuild sessions without a per-user window.
+    ``session_start_s`` is the time of the login that opened the session the
+    row belongs to (an accepted login judged without a live session), or null
+    for a login outside any session or inside a session that began before the
+    data (carried in by ``initial``).  Sessions are thus rebuilt by a plain
+    aggregation on (user, session_start_s), with no per-user window.
     """
     hot_slice_s = hot_slice_s or ttl_s
     in_cols = logins.columns
@@ -376,8 +404,7 @@ def judge_sessions(
         + [
             T.StructField("active", T.BooleanType()),
             T.StructField("accepted", T.BooleanType()),
-            T.StructField("session_slice", T.LongType()),
-            T.StructField("slice_opener_s", T.LongType()),
+            T.StructField("session_start_s", T.LongType()),
         ]
     )
     judged_in = parts.join(enters, ["_user", "_slice"]).sortWithinPartitions(*sort_keys)

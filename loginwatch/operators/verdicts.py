@@ -35,11 +35,13 @@ def judge_logins(
     *,
     ttl_s: int = DEFAULT_TTL_S,
     saved: DataFrame | None = None,
+    **engine,
 ) -> DataFrame:
     """All resolved logins with facts, ``active``, ``accepted``, ``alert`` and location.
 
     ``saved`` optionally gives each user's saved session time as
-    (user_id, saved_s); users without one start with no session.
+    (user_id, saved_s); users without one start with no session.  Other
+    keyword options go to :func:`judge_sessions` (slice sizes).
     """
     facts = resolved_logins(decoded, profiles, geo).withColumn("_kind", login_kind(F.col("home_ok"), F.col("known")))
     facts = facts.select(
@@ -47,7 +49,7 @@ def judge_logins(
         "home_ok", "known", "home_match", "city", "state", "country", "_kind",
     )
     judged = judge_sessions(
-        facts, user="user_id", ts="ts_s", kind="_kind", order=MESSAGE_ORDER, ttl_s=ttl_s, initial=saved,
+        facts, user="user_id", ts="ts_s", kind="_kind", order=MESSAGE_ORDER, ttl_s=ttl_s, initial=saved, **engine,
     )
     return _apply_rule(judged)
 
