@@ -37,10 +37,12 @@ both found by binary search over the sorted slice.
 
 from __future__ import annotations
 
+import sys
 from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +50,10 @@ from pyspark.sql import types as T
 from loginwatch import DEFAULT_TTL_S
 from loginwatch.functions.rules import KIND_BOTH, KIND_EITHER
 
+# The mapInPandas functions below are shipped to executors by value, so
+# workers need pandas and numpy but not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DAY_S = 86_400
 
 _SUMMARY_SCHEMA = T.StructType([
