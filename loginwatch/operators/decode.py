@@ -65,7 +65,12 @@ def decode_logins(messages: DataFrame) -> DataFrame:
     and DeviceType are JSON strings and whose Timestamp is integer text or a
     JSON integer.  Texts are kept unchanged; the envelope form is malformed.
     """
-    parsed = distinct_messages(messages).withColumn("_v", parse_value(F.col("value")))
+    return decode_message_rows(distinct_messages(messages))
+
+
+def decode_message_rows(messages: DataFrame) -> DataFrame:
+    """Decode every row as given (no removal of stored copies); usable on a stream."""
+    parsed = messages.withColumn("_v", parse_value(F.col("value")))
     fields = login_fields(F.col("_v"), _json_string(F.col("_v"), "RequestID"))
     readable_request = F.when(~fields["malformed"], fields["request_id"])
     fields["request_id"] = readable_request

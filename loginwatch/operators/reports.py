@@ -148,8 +148,19 @@ def run_metrics(verdicts: DataFrame) -> DataFrame:
     return _ratios(out)
 
 
-def end_of_run_reports(verdicts: DataFrame, bucket_s: int = 60) -> DataFrame:
-    """Cumulative run figures at every end-of-run marker, in arrival order.
+def run_totals(verdicts: DataFrame) -> DataFrame:
+    """One row: verdict count, latency sum and the ts_s of the first verdict in arrival order."""
+    v = with_received(verdicts)
+    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    return v.agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(F.col("received_s") - F.col("ts_s")).alias("latency"),
+        F.min_by("ts_s", arrival).alias("run_start_s"),
+    )
+
+
+def marker_totals(verdicts: DataFrame, bucket_s: int = 60) -> DataFrame:
+    """Per end-of-run marker: verdicts up to and including it (``_n``), their latency sum (``_s``).
 
     Running totals are split in two so no task sees all verdicts: totals of
     whole arrival buckets before the marker's bucket (a running sum over the
@@ -160,16 +171,13 @@ def end_of_run_reports(verdicts: DataFrame, bucket_s: int = 60) -> DataFrame:
         "_bucket", F.floor(F.unix_micros(F.col("appended_at")) / F.lit(bucket_s * 1_000_000)).cast("long"))
     v = v.withColumn("_lat", F.col("received_s") - F.col("ts_s"))
 
-    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    start = v.agg(F.min_by("ts_s", arrival).alias("run_start_s"))
-
-    per_bucket = v.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"), F.sum("_lat").alias("_s"))
+    per_bucket = v.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_nb"), F.sum("_lat").alias("_sb"))
     # One row per arrival bucket: bounded by the time span, not the data size.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select(
         "_bucket",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
-        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"),
+        F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_sb").over(before), F.lit(0)).alias("_s_before"),
     )
 
     markers_buckets = v.where(F.col("is_last")).select("_bucket").distinct()
@@ -180,22 +188,36 @@ def end_of_run_reports(verdicts: DataFrame, bucket_s: int = 60) -> DataFrame:
         F.count(F.lit(1)).over(upto).alias("_n_in"),
         F.sum("_lat").over(upto).alias("_s_in"),
     ).where(F.col("is_last"))
+    return running.join(prior, "_bucket").select(
+        "topic_partition", "topic_offset", "received_s",
+        (F.col("_n_before") + F.col("_n_in")).alias("_n"),
+        (F.col("_s_before") + F.col("_s_in")).alias("_s"),
+    )
 
-    joined = running.join(prior, "_bucket").crossJoin(F.broadcast(start))
-    out = joined.select(
-        "topic_partition",
-        "topic_offset",
-        (F.col("_n_before") + F.col("_n_in")).alias("event_count"),
-        "run_start_s",
-        (F.col("_s_before") + F.col("_s_in")).alias("_lat_total"),
-        (F.col("received_s") - F.col("run_start_s")).alias("duration_s"),
-    ).select(
+
+def finish_reports(totals: DataFrame) -> DataFrame:
+    """Report columns from event_count, run_start_s, _lat_total and duration_s."""
+    out = totals.select(
         "topic_partition", "topic_offset", "event_count", "run_start_s",
         F.expr("_lat_total div event_count").alias("mean_latency_s"), "duration_s",
     )
     return _ratios(out)
 
 
+def end_of_run_reports(verdicts: DataFrame, bucket_s: int = 60) -> DataFrame:
+    """Cumulative run figures at every end-of-run marker, in arrival order (see :func:`marker_totals`)."""
+    run_start = run_totals(verdicts).select("run_start_s").scalar()
+    at_markers = marker_totals(verdicts, bucket_s).select(
+        "topic_partition",
+        "topic_offset",
+        F.col("_n").alias("event_count"),
+        run_start.alias("run_start_s"),
+        F.col("_s").alias("_lat_total"),
+        (F.col("received_s") - run_start).alias("duration_s"),
+    )
+    return finish_reports(at_markers)
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")

@@ -65,11 +65,10 @@ def upsert_sessions(saved: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def final_session_state(verdicts: DataFrame, ttl_s: int = DEFAULT_TTL_S) -> DataFrame:
     """Each accepting user's final session time, the last event time, and whether the session is live."""
-    end = verdicts.agg(F.max("ts_s").alias("end_s"))
-    # One-row aggregate: the cross join only attaches a scalar.
+    end = verdicts.select(F.max("ts_s")).scalar()
     return (
         last_accepted(verdicts)
-        .crossJoin(F.broadcast(end))
+        .withColumn("end_s", end)
         .withColumn("live", F.col("last_accepted_s") > F.col("end_s") - F.lit(ttl_s))
     )
 

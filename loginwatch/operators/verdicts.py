@@ -22,7 +22,8 @@ VERDICT_COLUMNS = [
 ]
 
 
-def _apply_rule(judged: DataFrame) -> DataFrame:
+def apply_rule(judged: DataFrame) -> DataFrame:
+    """Add ``alert`` from active, home_ok and known, and ``current_location`` on alerts."""
     alert = verdict(F.col("active"), F.col("home_ok"), F.col("known"))
     loc = F.when(alert != ALERT_NONE, location_array(F.col("city"), F.col("state"), F.col("country")))
     return judged.withColumn("alert", alert).withColumn("current_location", loc)
@@ -51,7 +52,7 @@ def judge_logins(
     judged = judge_sessions(
         facts, user="user_id", ts="ts_s", kind="_kind", order=MESSAGE_ORDER, ttl_s=ttl_s, initial=saved, **engine,
     )
-    return _apply_rule(judged)
+    return apply_rule(judged)
 
 
 def classify_logins(decoded: DataFrame, profiles: DataFrame, geo: DataFrame, **kw) -> DataFrame:
@@ -68,4 +69,4 @@ def judge_archive(decoded_archive: DataFrame, profiles: DataFrame, geo: DataFram
         *ARCHIVE_TEXTS, "ts_s", "home_ok", "known", "city", "state", "country", "_kind",
     )
     judged = judge_sessions(facts, user="UserID", ts="ts_s", kind="_kind", order=ARCHIVE_ORDER, ttl_s=ttl_s)
-    return _apply_rule(judged)
+    return apply_rule(judged)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginwatch import DEFAULT_TTL_S
+from loginwatch.functions.text import epoch_seconds_ceil
 from loginwatch.operators import analytics, enrich, snapshot
 from loginwatch.operators.decode import ARCHIVE_TEXTS, decode_archive, decode_logins, unwrap_envelopes
 from loginwatch.operators.verdicts import VERDICT_COLUMNS, judge_archive, judge_logins
+from loginwatch.plans.streams import detected_verdicts
 from loginwatch.sources.tables import (
     IP_LOCATIONS, LOGIN_ARCHIVE, LOGIN_MESSAGES, SESSION_SNAPSHOT, USER_PROFILES, read_table,
 )
@@ -147,3 +149,15 @@ def signin_sessions(spark: SparkSession, data_dir: str, *, ttl_s: int = DEFAULT_
 
 def shared_session_suspects(spark: SparkSession, data_dir: str, *, ttl_s: int = DEFAULT_TTL_S) -> DataFrame:
     return snapshot.shared_session_suspects(judged_logins(spark, data_dir, ttl_s=ttl_s))
+
+
+def order_sensitive_verdicts(spark: SparkSession, data_dir: str, *, ttl_s: int = DEFAULT_TTL_S) -> DataFrame:
+    """Messages judged differently in event-time order (batch) and arrival order (stream)."""
+    batch = classify_logins(spark, data_dir, ttl_s=ttl_s).select(
+        "topic_partition", "topic_offset", "user_id", "ts_s", F.col("alert").alias("batch_alert"))
+    stream = detected_verdicts(spark, data_dir, ttl_s=ttl_s).select(
+        "topic_partition", "topic_offset", F.col("alert").alias("stream_alert"), "appended_at")
+    both = batch.join(stream, ["topic_partition", "topic_offset"])
+    late = epoch_seconds_ceil(F.col("appended_at")) > F.col("ts_s") + F.lit(ttl_s)
+    return both.where(F.col("batch_alert") != F.col("stream_alert")).select(
+        "topic_partition", "topic_offset", "user_id", "ts_s", "batch_alert", "stream_alert", late.alias("late"))

@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, over the tables as views."""
+
+ORACLE_SQL: dict[str, str] = {}
