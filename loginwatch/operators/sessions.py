@@ -215,13 +215,18 @@ def _summarise_slice(ts: list, kind: list, lo: int, hi: int, start: int, init, t
     far = exit_for(None)
     init_out = exit_for(init) if init is not None else (None, None)
     # Entering states S - ttl + 1 .. S - 1 can still be live in the slice; the
-    # outcome changes only where L + ttl passes the time of a one-of-two login.
+    # outcome changes only where L + ttl passes the time of a one-of-two login,
+    # and the opener also where it passes the first home-and-known login (which
+    # opens a session only when none is live).
     bp_enter, bp_exit, bp_open = [], [], []
     first_enter, last_enter = start - ttl_s + 1, start - 1
     if first_enter <= last_enter:
         cands = {first_enter}
+        first_both_seen = False
         for i in range(lo, hi):
-            if kind[i] == KIND_EITHER:
+            k = kind[i]
+            if k == KIND_EITHER or (k == KIND_BOTH and not first_both_seen):
+                first_both_seen = first_both_seen or k == KIND_BOTH
                 e = ts[i] - ttl_s + 1
                 if first_enter < e <= last_enter:
                     cands.add(e)
