@@ -20,6 +20,8 @@ def integer_text(text):
 def decode_value(value):
     """(request_id, user_id, ts_s, ip, device, is_last, malformed) of one message value."""
     bad = (None, None, None, None, None, None, True)
+    if value is None:
+        return bad
     try:
         obj = json.loads(bytes(value).decode("utf-8"))
     except (UnicodeDecodeError, ValueError):
