@@ -161,3 +161,29 @@ def order_sensitive_verdicts(spark: SparkSession, data_dir: str, *, ttl_s: int =
     late = epoch_seconds_ceil(F.col("appended_at")) > F.col("ts_s") + F.lit(ttl_s)
     return both.where(F.col("batch_alert") != F.col("stream_alert")).select(
         "topic_partition", "topic_offset", "user_id", "ts_s", "batch_alert", "stream_alert", late.alias("late"))
+
+
+# Reference SQL (DuckDB) for jobs that need no session state, over the tables
+# registered as views under their names.  Tests compare the jobs with it.
+
+_INTEGER_TEXT_SQL = "TRY_CAST(regexp_extract({col}, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS BIGINT)"
+
+EXPIRE_SESSIONS_SQL = f"""
+SELECT user_id, saved AS last_accepted_s
+FROM (SELECT UserID AS user_id, max({_INTEGER_TEXT_SQL.format(col="LastLoginTime")}) AS saved
+      FROM session_snapshot GROUP BY UserID)
+WHERE saved > 1772323200 - 600
+"""
+
+ARCHIVE_REJECTS_SQL = f"""
+WITH rows AS (SELECT DISTINCT RequestID, UserID, Timestamp, currentIP, DeviceType, isLast FROM login_archive),
+judged AS (
+  SELECT r.*, CASE
+    WHEN r.UserID IS NULL OR r.Timestamp IS NULL OR r.currentIP IS NULL OR r.DeviceType IS NULL
+         OR {_INTEGER_TEXT_SQL.format(col="r.Timestamp")} IS NULL THEN 'malformed'
+    WHEN NOT EXISTS (SELECT 1 FROM user_profiles p WHERE p.UserID = r.UserID) THEN 'unknown_user'
+    WHEN NOT EXISTS (SELECT 1 FROM ip_locations l WHERE l.IP = r.currentIP) THEN 'unknown_ip'
+  END AS reason
+  FROM rows r)
+SELECT * FROM judged WHERE reason IS NOT NULL
+"""

@@ -70,3 +70,79 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_login_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.replay_messages(read_table(spark, data_dir, LOGIN_ARCHIVE))
+
+
+# Reference SQL (DuckDB) for the preparation jobs with default parameters,
+# over the tables registered as views under their names.  Tests compare the
+# jobs with it.
+
+TOP_CITIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY Population DESC NULLS LAST, City, State) AS INTEGER) AS rank,
+       City, State, Population
+FROM (SELECT DISTINCT City, State, Population, Latitude, Longitude FROM city_population)
+QUALIFY rank <= 100
+"""
+
+COUNTRY_GEO_ROWS_SQL = """
+SELECT DISTINCT ip_start AS IP, country AS Country, state AS State, city
+FROM geo_ranges WHERE country = 'US'
+"""
+
+RESTRICT_TO_CITIES_SQL = f"""
+SELECT DISTINCT g.*
+FROM geo_ranges g
+WHERE g.country = 'US' AND g.city IN (SELECT City FROM ({TOP_CITIES_SQL}))
+"""
+
+_CAPPED_RANGES_SQL = """
+SELECT ip_start AS IP, country AS Country, state AS State, city
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY city
+    ORDER BY CAST(split_part(ip_start, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(ip_start, '.', 2) AS BIGINT) * 65536
+           + CAST(split_part(ip_start, '.', 3) AS BIGINT) * 256 + CAST(split_part(ip_start, '.', 4) AS BIGINT)) AS rn
+  FROM ({ranges})
+)
+WHERE rn <= 10
+"""
+
+CAP_PER_CITY_SQL = _CAPPED_RANGES_SQL.format(
+    ranges="SELECT DISTINCT ip_start, country, state, city FROM geo_ranges WHERE country = 'US' AND city IS NOT NULL")
+
+PREPARE_GEO_LOOKUP_SQL = _CAPPED_RANGES_SQL.format(
+    ranges=f"SELECT DISTINCT ip_start, country, state, city FROM ({RESTRICT_TO_CITIES_SQL})")
+
+DISTINCT_CITIES_SQL = """
+SELECT city, count(*) AS ips, count(DISTINCT State) AS states FROM ip_locations GROUP BY city
+"""
+
+_CHOSEN_PROFILES_SQL = """
+SELECT UserID, Location, DeviceType FROM (
+  SELECT *, row_number() OVER (PARTITION BY UserID ORDER BY Location NULLS FIRST, DeviceType NULLS FIRST) AS rn
+  FROM user_profiles)
+WHERE rn = 1
+"""
+
+DUPLICATE_PROFILES_SQL = f"""
+WITH counted AS (
+  SELECT UserID, count(*) AS profile_rows FROM user_profiles GROUP BY UserID HAVING count(*) >= 2),
+distinct_rows AS (
+  SELECT UserID, count(*) AS distinct_profiles
+  FROM (SELECT DISTINCT UserID, Location, DeviceType, Time FROM user_profiles) GROUP BY UserID)
+SELECT c.UserID AS user_id, c.profile_rows, d.distinct_profiles, p.Location AS chosen_home, p.DeviceType AS chosen_devices
+FROM counted c JOIN distinct_rows d USING (UserID) JOIN ({_CHOSEN_PROFILES_SQL}) p USING (UserID)
+"""
+
+READ_PROFILES_SQL = """
+SELECT UserID AS user_id, Location AS home, string_split(DeviceType, ',') AS devices, Time AS written_s
+FROM user_profiles
+"""
+
+TRUSTED_ENDPOINTS_SQL = f"""
+WITH devices AS (
+  SELECT UserID, Location, unnest(string_split(DeviceType, ',')) AS device
+  FROM ({_CHOSEN_PROFILES_SQL}) WHERE Location IS NOT NULL AND DeviceType IS NOT NULL)
+SELECT DISTINCT d.UserID AS user_id, l.IP AS ip, d.device
+FROM devices d JOIN ip_locations l ON l.city = d.Location
+WHERE d.device <> ''
+"""
