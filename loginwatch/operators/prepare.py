@@ -175,18 +175,21 @@ def build_profiles(archive: DataFrame, geo: DataFrame) -> DataFrame:
     gathered in one place.
     """
     rows = archive_cities(archive, geo)
-    city_counts = rows.groupBy("UserID", "city").agg(F.count(F.lit(1)).alias("_n"))
+    # One aggregate feeds all three choices, so its exchange is shared.
+    combos = rows.groupBy("UserID", "city", "DeviceType").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("ts_s").alias("_t"))
+    city_counts = combos.groupBy("UserID", "city").agg(F.sum("_n").alias("_n"))
     home = city_counts.groupBy("UserID").agg(F.min(F.struct((-F.col("_n")).alias("k"), F.col("city"))).alias("_h")) \
         .select("UserID", F.col("_h.city").alias("Location"))
 
-    dev_counts = rows.groupBy("UserID", "DeviceType").agg(F.count(F.lit(1)).alias("_n"))
+    dev_counts = combos.groupBy("UserID", "DeviceType").agg(F.sum("_n").alias("_n"))
     w = Window.partitionBy("UserID").orderBy(F.col("_n").desc(), F.col("DeviceType"))
     top2 = dev_counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2)
     devices = top2.groupBy("UserID").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_r", "DeviceType"))),
                                  lambda s: s["DeviceType"]), ",").alias("DeviceType"))
 
-    latest = rows.groupBy("UserID").agg(F.max("ts_s").alias("Time"))
+    latest = combos.groupBy("UserID").agg(F.max("_t").alias("Time"))
     return home.join(devices, "UserID").join(latest, "UserID").select(*PROFILE_COLUMNS)
 
 

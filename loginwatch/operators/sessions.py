@@ -24,8 +24,9 @@ short list of break points.  That makes three distributed passes:
 3. ``judge``: per (user, slice), replay the slice from its entering state and
    emit ``active`` and ``accepted`` for every login.
 
-The logins are shuffled once, by (user, slice); both the summary and the
-judging pass read that exchange, sorted within partitions, through
+The logins are checkpointed once after the lookups, so decoding and joins
+run once; the summary and the judging pass each shuffle that copy by (user,
+slice) and read it, sorted within partitions, through
 ``mapInPandas``, so Python sees sorted Arrow batches rather than one call per
 group, and memory holds one batch plus one slice.
 
@@ -49,6 +50,7 @@ from pyspark.sql import types as T
 
 from loginwatch import DEFAULT_TTL_S
 from loginwatch.functions.rules import KIND_BOTH, KIND_EITHER
+from loginwatch.sources.materialize import materialize
 
 # The mapInPandas functions below are shipped to executors by value, so
 # workers need pandas and numpy but not an installed copy of this package.
@@ -382,7 +384,8 @@ def judge_sessions(
     df = logins.withColumn("_user", F.col(user)).withColumn("_ts", F.col(ts).cast("long")) \
         .withColumn("_kind", F.col(kind).cast("long"))
     day = F.floor(F.col("_ts") / F.lit(slice_s)).cast("long") * F.lit(slice_s)
-    df = df.withColumn("_day", day)
+    # The logins feed the hot-day count and the slicing: compute them once.
+    df = materialize(df.withColumn("_day", day))
 
     # Days holding more than hot_rows logins of one user are cut finer.  There
     # are at most rows / hot_rows of them, which bounds the broadcast.

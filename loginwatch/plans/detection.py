@@ -11,6 +11,7 @@ from loginwatch.operators import analytics, enrich, snapshot
 from loginwatch.operators.decode import ARCHIVE_TEXTS, decode_archive, decode_logins, unwrap_envelopes
 from loginwatch.operators.verdicts import VERDICT_COLUMNS, judge_archive, judge_logins
 from loginwatch.plans.streams import detected_verdicts
+from loginwatch.sources.materialize import materialize
 from loginwatch.sources.tables import (
     IP_LOCATIONS, LOGIN_ARCHIVE, LOGIN_MESSAGES, SESSION_SNAPSHOT, USER_PROFILES, read_table,
 )
@@ -140,7 +141,8 @@ def expire_sessions(spark: SparkSession, data_dir: str, *, now_s: int = snapshot
 
 
 def final_session_state(spark: SparkSession, data_dir: str, *, ttl_s: int = DEFAULT_TTL_S) -> DataFrame:
-    return snapshot.final_session_state(judged_logins(spark, data_dir, ttl_s=ttl_s), ttl_s)
+    # Read twice (last accepted per user, end of data): judge once.
+    return snapshot.final_session_state(materialize(judged_logins(spark, data_dir, ttl_s=ttl_s)), ttl_s)
 
 
 def signin_sessions(spark: SparkSession, data_dir: str, *, ttl_s: int = DEFAULT_TTL_S) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loginwatch.operators import reports
 from loginwatch.plans.detection import judged_logins
+from loginwatch.sources.materialize import materialize
 
 
 def encode_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,8 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_of_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.end_of_run_reports(judged_logins(spark, data_dir))
+    # The verdicts are read three times (run start, bucket totals, markers): judge once.
+    return reports.end_of_run_reports(materialize(judged_logins(spark, data_dir)))
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
