@@ -28,6 +28,14 @@ DEFAULT_TOP_K = 100
 DEFAULT_PER_CITY = 10
 
 
+def union_geo_ranges(*extracts: DataFrame) -> DataFrame:
+    """Union-all of range extracts by column name (copies are removed later by ip_start)."""
+    out = extracts[0]
+    for more in extracts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def distinct_ranges(ranges: DataFrame) -> DataFrame:
     """Rows equal in ip_start are copies; keep one."""
     return ranges.dropDuplicates(["ip_start"])

@@ -11,6 +11,7 @@ from loginwatch.operators import analytics, enrich, snapshot
 from loginwatch.operators.decode import ARCHIVE_TEXTS, decode_archive, decode_logins, unwrap_envelopes
 from loginwatch.operators.verdicts import VERDICT_COLUMNS, judge_archive, judge_logins
 from loginwatch.plans.streams import detected_verdicts
+from loginwatch.sources.files import write_table
 from loginwatch.sources.materialize import materialize
 from loginwatch.sources.tables import (
     IP_LOCATIONS, LOGIN_ARCHIVE, LOGIN_MESSAGES, SESSION_SNAPSHOT, USER_PROFILES, read_table,
@@ -189,3 +190,8 @@ judged AS (
   FROM rows r)
 SELECT * FROM judged WHERE reason IS NOT NULL
 """
+
+
+def quarantine_archive(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the archive rows that cannot be judged, with their reason, to a quarantine table."""
+    write_table(archive_rejects(spark, data_dir), out_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loginwatch.operators import prepare
+from loginwatch.sources.files import write_lookup_csv
 from loginwatch.sources.tables import (
     CITY_POPULATION, GEO_RANGES, IP_LOCATIONS, LOGIN_ARCHIVE, USER_PROFILES, read_table,
 )
@@ -146,3 +147,13 @@ SELECT DISTINCT d.UserID AS user_id, l.IP AS ip, d.device
 FROM devices d JOIN ip_locations l ON l.city = d.Location
 WHERE d.device <> ''
 """
+
+
+def export_geo_lookup(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Prepare the IP lookup and overwrite its CSV (header, no index column)."""
+    write_lookup_csv(prepare_geo_lookup(spark, data_dir), out_path)
+
+
+def export_profiles(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Refresh the profiles from the archive and overwrite the profile CSV."""
+    write_lookup_csv(refresh_profiles(spark, data_dir).drop("source"), out_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loginwatch.operators import reports
+from loginwatch.sources.files import write_records
 from loginwatch.plans.detection import judged_logins
 from loginwatch.sources.materialize import materialize
 
@@ -33,3 +34,8 @@ def end_of_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latency_percentiles(judged_logins(spark, data_dir))
+
+
+def export_verdict_records(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write every verdict record, unkeyed, one JSON text per line."""
+    write_records(encode_verdicts(spark, data_dir), out_path)

@@ -11,6 +11,17 @@ from loginwatch.sources.tables import (
     read_table,
     table_path,
 )
+from loginwatch.sources.files import (
+    read_cities_csv,
+    read_geo_csv,
+    read_geo_ranges_csv,
+    read_profiles_csv,
+    read_records,
+    write_lookup_csv,
+    write_records,
+    write_table,
+)
+from loginwatch.sources.materialize import materialize
 
 __all__ = [
     "LOGIN_MESSAGES",
@@ -22,4 +33,13 @@ __all__ = [
     "SESSION_SNAPSHOT",
     "read_table",
     "table_path",
+    "read_cities_csv",
+    "read_geo_csv",
+    "read_geo_ranges_csv",
+    "read_profiles_csv",
+    "read_records",
+    "write_lookup_csv",
+    "write_records",
+    "write_table",
+    "materialize",
 ]
