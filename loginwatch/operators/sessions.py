@@ -7,8 +7,9 @@ depends on the session.  That recurrence defeats ``lag()`` and
 logins to a single task, so an account that never pauses (a shared account
 can carry a large share of all rows) is split like any other.
 
-Each user's logins are cut into time slices: a day by default, and
-``hot_slice_s``-wide pieces of a day whose row count exceeds ``hot_rows``.
+Each user's logins are cut into time slices: a day by default, and finer
+pieces of a day whose row count exceeds ``hot_rows``, sized so that each
+holds about ``hot_rows`` logins (or ``hot_slice_s`` wide when given).
 The only state that crosses a slice boundary is L, the time of the last
 accepted login.  Inside a slice that starts at S, L matters only until the
 first acceptance, and only through the comparison L > ts - ttl_s; any
@@ -379,7 +380,6 @@ def judge_sessions(
     data (carried in by ``initial``).  Sessions are thus rebuilt by a plain
     aggregation on (user, session_start_s), with no per-user window.
     """
-    hot_slice_s = hot_slice_s or ttl_s
     in_cols = logins.columns
     df = logins.withColumn("_user", F.col(user)).withColumn("_ts", F.col(ts).cast("long")) \
         .withColumn("_kind", F.col(kind).cast("long"))
@@ -387,15 +387,19 @@ def judge_sessions(
     # The logins feed the hot-day count and the slicing: compute them once.
     df = materialize(df.withColumn("_day", day))
 
-    # Days holding more than hot_rows logins of one user are cut finer.  There
-    # are at most rows / hot_rows of them, which bounds the broadcast.
+    # Days holding more than hot_rows logins of one user are cut finer: into
+    # hot_slice_s-wide pieces when given, else into pieces whose width makes
+    # the day's count average hot_rows per piece (at least one second).
+    # There are at most rows / hot_rows such days, which bounds the broadcast.
+    adaptive = F.greatest(F.lit(1).cast("long"), F.floor(F.lit(slice_s * hot_rows) / F.col("count")).cast("long"))
+    width = F.lit(hot_slice_s).cast("long") if hot_slice_s else adaptive
     hot = (
         df.groupBy("_user", "_day").count().where(F.col("count") > hot_rows)
-        .select("_user", "_day", F.lit(True).alias("_hot"))
+        .select("_user", "_day", width.alias("_width"))
     )
     df = df.join(F.broadcast(hot), ["_user", "_day"], "left")
-    fine = F.col("_day") + F.floor((F.col("_ts") - F.col("_day")) / F.lit(hot_slice_s)).cast("long") * F.lit(hot_slice_s)
-    df = df.withColumn("_slice", F.when(F.col("_hot"), fine).otherwise(F.col("_day")))
+    fine = F.col("_day") + F.floor((F.col("_ts") - F.col("_day")) / F.col("_width")).cast("long") * F.col("_width")
+    df = df.withColumn("_slice", F.when(F.col("_width").isNotNull(), fine).otherwise(F.col("_day")))
 
     if initial is not None:
         init = initial.select(

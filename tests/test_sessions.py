@@ -39,6 +39,7 @@ def _actual(df):
     {"slice_s": 3600},
     {"slice_s": 3600, "hot_rows": 5, "hot_slice_s": 120},
     {"slice_s": 86_400, "hot_rows": 50},
+    {"hot_rows": 4},
 ])
 def test_classify_matches_sequential_replay_odd(spark, odd_dir, engine):
     decoded, profiles, geo = _inputs(spark, odd_dir)
