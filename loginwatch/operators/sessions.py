@@ -25,7 +25,7 @@ short list of break points.  That makes three distributed passes:
 3. ``judge``: per (user, slice), replay the slice from its entering state and
    emit ``active`` and ``accepted`` for every login.
 
-The logins are checkpointed once after the lookups, so decoding and joins
+The logins are written once after the lookups, so decoding and joins
 run once; the summary and the judging pass each shuffle that copy by (user,
 slice) and read it, sorted within partitions, through
 ``mapInPandas``, so Python sees sorted Arrow batches rather than one call per

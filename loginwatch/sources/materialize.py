@@ -1,29 +1,29 @@
 """Cut lineage by writing a DataFrame once, so that several readers share it.
 
-A reliable checkpoint goes to the session's checkpoint directory
-(``spark.checkpoint.dir``), which on a cluster is shared storage; a lost
-executor then costs a re-read, not a recomputation of the JSON decoding and
-joins upstream.  The checkpoint keeps the output partitioning, so a later
-join or sort on the same keys needs no new shuffle.
+The DataFrame is written as a Parquet table under the session's checkpoint
+directory (``spark.checkpoint.dir``), which on a cluster is shared storage.
+Writing computes the input once (an RDD checkpoint would compute it a second
+time to save it), the copy is columnar and compressed, and a lost executor
+then costs a re-read, not a recomputation of the JSON decoding and joins
+upstream.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint directory, else the SQL warehouse directory."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once and return a DataFrame reading it back."""
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-    if sc.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/loginwatch-materialized/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/loginwatch-materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
