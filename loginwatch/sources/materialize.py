@@ -1,29 +1,86 @@
-"""Cut lineage by writing a DataFrame once, so that several readers share it.
-
-The DataFrame is written as a Parquet table under the session's checkpoint
-directory (``spark.checkpoint.dir``), which on a cluster is shared storage.
-Writing computes the input once (an RDD checkpoint would compute it a second
-time to save it), the copy is columnar and compressed, and a lost executor
-then costs a re-read, not a recomputation of the JSON decoding and joins
-upstream.
+"""Intermediate tables: written once to shared storage, read by several steps, then removed.
+
+Tables go under the session's checkpoint directory (``spark.checkpoint.dir``),
+which on a cluster is storage that all executors share.  Writing computes the
+input once, the copy is columnar and compressed, and a lost executor then
+costs a re-read, not a recomputation of everything upstream.
+
+A table needed only inside one operator belongs to a :class:`Workspace`, which
+removes it when the operator is done.  A table that a returned DataFrame still
+reads (:func:`materialize`) is removed when the session's JVM ends.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FOLDER = "loginwatch-intermediate"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint directory.
+
+    Only a session whose executors are threads of this process may do without
+    one: it gets a temporary folder, which is then set for the session.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not (context.master == "local" or context.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="loginwatch-")
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str = "table") -> str:
+    """Path of a new folder on shared storage, removed when the session's JVM ends."""
+    path = f"{shared_root(spark)}/{_FOLDER}/{label}-{uuid.uuid4().hex}"
+    files, target = _file_system(spark, path)
+    files.mkdirs(target)
+    files.deleteOnExit(target)
+    return path
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, else the SQL warehouse directory."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+def write_and_read(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and return a DataFrame that reads it."""
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path, partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once and return a DataFrame reading it back."""
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/loginwatch-materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return write_and_read(df, new_folder(df.sparkSession))
+
+
+class Workspace:
+    """Intermediate tables of one operator; leaving the ``with`` block removes them.
+
+    What the operator returns must not read them any more: pass it through
+    :func:`materialize` inside the block.
+    """
+
+    def __init__(self, spark: SparkSession, label: str = "work"):
+        self._spark = spark
+        self.folder = new_folder(spark, label)
+        self._tables = 0
+
+    def write(self, df: DataFrame, *partition_by: str) -> DataFrame:
+        """Write ``df`` as the next table of this workspace and read it back."""
+        self._tables += 1
+        return write_and_read(df, f"{self.folder}/{self._tables}", *partition_by)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        files, target = _file_system(self._spark, self.folder)
+        files.delete(target, True)
