@@ -2,7 +2,8 @@
 
 The corpus index is partitioned by document.  Every task turns its documents
 into segments of about a million words; a segment is one row that holds, for
-each of its terms, the sorted list of positions where the term stands.
+each of its terms, the sorted list of positions where the term stands.  Terms are
+64-bit word hashes.
 Building it shuffles nothing, and a frequent word or a hot source only makes
 lists longer inside segments that are all of one size.
 
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginwatch.llm.rows import text_key
+from loginwatch.llm.words import ALPHANUMERIC, hash_words
 from loginwatch.sources.materialize import Workspace, materialize
 
 SEGMENT_WORDS = 1_000_000
@@ -36,61 +38,37 @@ BLOCK_CHARS = 8_000_000
 
 INDEX_SCHEMA = (
     "segment bigint, doc_ids array<bigint>, text_keys array<bigint>, starts array<int>, "
-    "terms array<string>, ends array<int>, positions array<int>"
+    "terms array<bigint>, ends array<int>, positions array<int>"
 )
 _HIT_SCHEMA = "segment bigint, doc_no int, item_id string, hit_words array<int>"
 
-# Bytes of words: digits, letters (lower-cased) and everything outside ASCII; all others separate.
-_WORD_BYTES = bytes(
-    c if c in b"0123456789abcdefghijklmnopqrstuvwxyz" or c > 127 else 32 for c in bytes(range(256)).lower()
-)
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """Words of a text as UTF-8 bytes; none for null."""
-    return text.encode("utf-8", "replace").translate(_WORD_BYTES).split() if text else []
-
-
 # Index ----------------------------------------------------------------------
 
-class _Segment:
-    """Documents gathered for one index row."""
-
-    def __init__(self):
-        self.codes = defaultdict()
-        self.codes.default_factory = self.codes.__len__
-        self.ids, self.keys, self.words, self.starts, self.size = [], [], [], [0], 0
-
-    def add(self, doc_id, key: int, text: str | None) -> None:
-        words = words_of(text)
-        self.ids.append(None if pd.isna(doc_id) else int(doc_id))
-        self.keys.append(key)
-        self.words.append(np.fromiter(map(self.codes.__getitem__, words), np.int32, len(words)))
-        self.size += len(words)
-        self.starts.append(self.size)
-
-    def row(self, number: int) -> pd.DataFrame:
-        stream = np.concatenate(self.words)
-        counts = np.bincount(stream, minlength=len(self.codes))
-        return pd.DataFrame({
-            "segment": [number], "doc_ids": [self.ids], "text_keys": [self.keys], "starts": [self.starts],
-            "terms": [[w.decode("utf-8", "replace") for w in self.codes]],
-            "ends": [np.cumsum(counts).astype(np.int32)],
-            "positions": [np.argsort(stream, kind="stable").astype(np.int32)],
-        })
+def _segment_row(number: int, docs: list[tuple]) -> pd.DataFrame:
+    """Index row of (doc_id, text_key, word hashes) entries."""
+    stream = np.concatenate([words for *_, words in docs])
+    positions = np.argsort(stream, kind="stable").astype(np.int32)
+    terms, counts = np.unique(stream, return_counts=True)
+    return pd.DataFrame({
+        "segment": [number],
+        "doc_ids": [[None if pd.isna(doc_id) else int(doc_id) for doc_id, *_ in docs]],
+        "text_keys": [[key for _, key, _ in docs]],
+        "starts": [np.cumsum([0, *(len(words) for *_, words in docs)]).astype(np.int32)],
+        "terms": [terms.view(np.int64)], "ends": [np.cumsum(counts).astype(np.int32)], "positions": [positions],
+    })
 
 
 def _index_segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    number = TaskContext.get().partitionId() << 32
-    segment = _Segment()
+    number, docs, size = TaskContext.get().partitionId() << 32, [], 0
     for frame in frames:
-        for doc_id, key, text in zip(frame["doc_id"], frame["text_key"], frame["text"]):
-            segment.add(doc_id, key, text)
-            if segment.size >= SEGMENT_WORDS:
-                yield segment.row(number)
-                number, segment = number + 1, _Segment()
-    if segment.ids:
-        yield segment.row(number)
+        for doc in zip(frame["doc_id"], frame["text_key"], hash_words(frame["text"].tolist(), ALPHANUMERIC)):
+            docs.append(doc)
+            size += len(doc[-1])
+            if size >= SEGMENT_WORDS:
+                yield _segment_row(number, docs)
+                number, docs, size = number + 1, [], 0
+    if docs:
+        yield _segment_row(number, docs)
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -110,18 +88,15 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 # Search ---------------------------------------------------------------------
 
-def _windows(items: list[tuple[str, str | None]], length: int) -> dict[int, tuple[np.ndarray, np.ndarray, list[str]]]:
-    """By window length: the item of each window and its words as codes into the returned vocabulary."""
-    codes: dict[bytes, int] = {}
+def _windows(texts: list[str | None], length: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By window length: the number of each window's item, and the hashes of its words."""
     grouped = defaultdict(lambda: ([], []))
-    for number, (_, text) in enumerate(items):
-        own = np.array([codes.setdefault(w, len(codes)) for w in words_of(text)], dtype=np.int64)
-        if len(own):
-            rows = np.lib.stride_tricks.sliding_window_view(own, min(length, len(own)))
+    for number, words in enumerate(hash_words(texts, ALPHANUMERIC)):
+        if len(words):
+            rows = np.lib.stride_tricks.sliding_window_view(words, min(length, len(words)))
             grouped[rows.shape[1]][0].append(np.full(len(rows), number))
             grouped[rows.shape[1]][1].append(rows)
-    vocabulary = [w.decode("utf-8", "replace") for w in codes]
-    return {n: (np.concatenate(i), np.concatenate(r), vocabulary) for n, (i, r) in grouped.items()}
+    return {size: (np.concatenate(item), np.concatenate(rows)) for size, (item, rows) in grouped.items()}
 
 
 class _Postings:
@@ -133,7 +108,12 @@ class _Postings:
         self.counts = np.diff(self.ends, prepend=0)
         self.starts = np.asarray(row.starts, dtype=np.int64)
         self.keys = (np.repeat(np.arange(len(self.ends)), self.counts) << 32) | self.positions
-        self.codes = {t: i for i, t in enumerate(row.terms)}
+        self.terms = np.asarray(row.terms, dtype=np.int64).view(np.uint64)
+
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        """Numbers of the lists of these words, -1 where the segment lacks the word."""
+        at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
+        return np.where(self.terms[at] == words, at, -1)
 
     def within(self, terms: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Whether each term stands somewhere from low to high."""
@@ -193,14 +173,17 @@ def _searcher(items, length: int, slack: int | None):
     """Task function that matches a broadcast block of items against index segments."""
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [name for name, _ in items.value]
-        groups = _windows(items.value, length)
+        groups = _windows([text for _, text in items.value], length)
+        vocabulary = np.unique(np.concatenate([rows.ravel() for _, rows in groups.values()] or [[]]))
+        groups = {size: (item, np.searchsorted(vocabulary, rows)) for size, (item, rows) in groups.items()}
         for frame in frames:
             for row in frame.itertuples():
                 if not len(row.positions):
                     continue
                 postings = _Postings(row)
-                for size, (item, windows, vocabulary) in groups.items():
-                    own = np.array([postings.codes.get(w, -1) for w in vocabulary])[windows]
+                codes = postings.codes(vocabulary)
+                for size, (item, windows) in groups.items():
+                    own = codes[windows]
                     present = (own >= 0).all(axis=1)
                     window, at = postings.search(own[present], slack)
                     item_hit = item[present][window]
