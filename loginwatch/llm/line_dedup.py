@@ -90,6 +90,8 @@ def drop_lines(docs: DataFrame, hashed: DataFrame, runs: DataFrame, work: Worksp
     found = hashed.select("doc_id", "text_key", F.posexplode("hashes").alias("line", "hash")).join(frequent, "hash", "left_semi")
     dropped = work.write(found.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("_dropped")))
     d = dropped.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_dropped")
+    # Hashing the short lists of positions spares a sort of the texts, and runs alike at every size.
+    d = d.hint("shuffle_hash")
     joined = docs.join(d, docs["doc_id"].eqNullSafe(d["_id"]) & (text_key(docs["text"]) == d["_key"]), "left")
     # One-element arrays bind the split text and the positions, which are then computed once for each row.
     dropped_lines = F.coalesce("_dropped", F.array().cast("array<int>"))
