@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginwatch.llm import line_dedup, phrase_index
+from loginwatch.llm import line_dedup, near_duplicates, phrase_index
 from loginwatch.llm.rows import joined_sha256
 from loginwatch.sources.tables import table_path
 
@@ -26,3 +26,9 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once lines found in ten or more documents are gone."""
     kept = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word sequences, directly or through others."""
+    found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=85)
+    return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
