@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginwatch.llm import line_dedup, near_duplicates, phrase_index
+from loginwatch.llm import line_dedup, near_duplicates, personal_data, phrase_index
 from loginwatch.llm.rows import joined_sha256
 from loginwatch.sources.tables import table_path
 
@@ -32,3 +32,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word sequences, directly or through others."""
     found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=85)
     return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data and secrets stand in each document."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+    def written(spans) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    base = ["email", "ip", "card", "phone"]
+    exact = F.filter("spans", lambda s: s["kind"].isin(base))
+    return found.select("doc_id", *map(count, base), F.sha2(written(exact).cast("binary"), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
