@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginwatch.llm import line_dedup, near_duplicates, personal_data, phrase_index
+from loginwatch.llm import line_dedup, near_duplicates, packing, personal_data, phrase_index
 from loginwatch.llm.rows import joined_sha256
 from loginwatch.sources.tables import table_path
 
@@ -47,3 +47,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     exact = F.filter("spans", lambda s: s["kind"].isin(base))
     return found.select("doc_id", *map(count, base), F.sha2(written(exact).cast("binary"), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
+
+
+def length_bucketed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training batches of all documents with the least padding."""
+    return packing.pack(_table(spark, data_dir, "documents"))
