@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginwatch.llm import line_dedup, near_duplicates, packing, personal_data, phrase_index
+from loginwatch.llm import line_dedup, near_duplicates, packing, personal_data, phrase_index, token_files
 from loginwatch.llm.rows import joined_sha256
+from loginwatch.sources.materialize import new_folder
 from loginwatch.sources.tables import table_path
 
 
@@ -52,3 +55,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_bucketed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training batches of all documents with the least padding."""
     return packing.pack(_table(spark, data_dir, "documents"))
+
+
+def token_file_index(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token files, read them back, and tell where each document stands.
+
+    ``tokenizer`` is a tokenizer file; by default the word-level one in the folder TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    blocks = token_files.write_token_files(_table(spark, data_dir, "documents"), new_folder(spark, "token-files"), tokenizer, end_id=1)
+    return token_files.read_token_files(blocks).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

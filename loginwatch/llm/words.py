@@ -9,6 +9,7 @@ Python object for any word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -41,24 +42,44 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _hash_batch(texts: list[bytes], table: bytes) -> tuple[np.ndarray, np.ndarray]:
-    data = np.frombuffer(b" ".join([b"", *texts, b""]).translate(table), dtype=np.uint8)
+class Words(NamedTuple):
+    """Words of several texts: hashes, the number of words of each text, and where words stand in ``data``."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    data: bytes
+    first: np.ndarray
+    end: np.ndarray
+
+
+def split_words(texts: list[bytes], table: bytes) -> Words:
+    """Words of UTF-8 texts after translation by ``table``, where a space separates."""
+    joined = b" ".join([b"", *texts, b""]).translate(table)
+    data = np.frombuffer(joined, dtype=np.uint8)
     edges = np.flatnonzero(np.diff((data != 32).view(np.int8))) + 1
     first, end = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
     hashes = mix((sums[end] - sums[first]) * _power(_INVERSE, len(data))[first])
     text_ends = np.cumsum([len(t) + 1 for t in texts])
-    return hashes, np.diff(np.searchsorted(first, text_ends), prepend=0)
+    return Words(hashes, np.diff(np.searchsorted(first, text_ends), prepend=0), joined, first, end)
 
 
-def hash_words(texts: list[str | None], table: bytes) -> Iterator[np.ndarray]:
-    """For each text, in order, the hashes of its words; none for null."""
+def batches(texts: list[str | None]) -> Iterator[list[bytes]]:
+    """The texts as UTF-8, in batches of about a megabyte; null is empty."""
     batch, size = [], 0
-    for i, text in enumerate(texts):
+    for text in texts:
         batch.append(text.encode("utf-8", "replace") if text else b"")
         size += len(batch[-1])
-        if size >= _BATCH_BYTES or i + 1 == len(texts):
-            hashes, counts = _hash_batch(batch, table)
-            yield from np.split(hashes, np.cumsum(counts)[:-1])
+        if size >= _BATCH_BYTES:
+            yield batch
             batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def hash_words(texts: list[str | None], table: bytes) -> Iterator[np.ndarray]:
+    """For each text, in order, the hashes of its words; none for null."""
+    for batch in batches(texts):
+        words = split_words(batch, table)
+        yield from np.split(words.hashes, np.cumsum(words.counts)[:-1])
