@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginwatch.llm import line_dedup, near_duplicates, packing, personal_data, phrase_index, token_files
+from loginwatch.llm import line_dedup, near_duplicates, packing, personal_data, phrase_index, quality, token_files
 from loginwatch.llm.rows import joined_sha256
 from loginwatch.sources.materialize import new_folder
 from loginwatch.sources.tables import table_path
@@ -66,3 +66,15 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer: str | None =
     blocks = token_files.write_token_files(_table(spark, data_dir, "documents"), new_folder(spark, "token-files"), tokenizer, end_id=1)
     return token_files.read_token_files(blocks).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training: a third of all, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, learned from the labelled documents that are not held out."""
+    docs, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
+    scored = quality.score_quality(docs, quality.fit(docs, labels.where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

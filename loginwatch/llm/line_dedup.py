@@ -88,7 +88,7 @@ def drop_lines(docs: DataFrame, hashed: DataFrame, runs: DataFrame, work: Worksp
     """
     frequent = work.write(runs.where(F.col("n_docs") >= min_docs).select("hash"))
     found = hashed.select("doc_id", "text_key", F.posexplode("hashes").alias("line", "hash")).join(frequent, "hash", "left_semi")
-    dropped = work.write(found.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("_dropped")))
+    dropped = materialize(found.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("_dropped")))
     d = dropped.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_dropped")
     # Hashing the short lists of positions spares a sort of the texts, and runs alike at every size.
     d = d.hint("shuffle_hash")
@@ -119,4 +119,4 @@ def drop_repeated_lines(docs: DataFrame, *, min_docs: int = 10, min_chars: int =
         runs = LineRuns(work)
         for number in range(batches):
             runs.add(hashed.where(F.col("batch") == number))
-        return materialize(drop_lines(docs, hashed, runs.merged(), work, min_docs))
+        return drop_lines(docs, hashed, runs.merged(), work, min_docs)

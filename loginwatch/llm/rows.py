@@ -27,5 +27,6 @@ def joined_sha256(values: Column) -> Column:
 
 def keep_matching(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join documents with decisions on (doc_id, text_key), null ids included."""
-    d = decisions.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    # Hashing the narrow decisions spares a sort of the texts, and runs alike at every size.
+    d = decisions.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).hint("shuffle_hash")
     return docs.join(d, docs["doc_id"].eqNullSafe(d["_id"]) & (text_key(docs["text"]) == d["_key"]), how)
