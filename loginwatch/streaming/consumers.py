@@ -79,7 +79,9 @@ def _carried(spark: SparkSession, state_path: str, batch_id: int) -> dict | None
     """Run totals after the previous batch: a single small row, or None at the start."""
     try:
         state = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = state.orderBy(F.col("batch_id").desc()).limit(1).collect()
     return row[0].asDict() if row else None
@@ -130,27 +132,15 @@ def start_alert_reports(stream: DataFrame, notifications_path: str, reports_path
 
 # Per-minute monitor -------------------------------------------------------
 
-def minute_windows(verdicts: DataFrame, watermark: str = "2 minutes") -> DataFrame:
-    """Verdict counts per one-minute arrival window, emitted once the watermark passes it."""
-    w = F.window(F.col("appended_at"), "1 minute")
-    return (
-        verdicts.withWatermark("appended_at", watermark)
-        .groupBy(w.alias("_w"))
-        .agg(*reports.verdict_window_counts(verdicts))
-        .select(F.col("_w.start").alias("window_start"), "verdicts", "alerts", "new_device", "sign_in")
-    )
-
+def start_minute_windows(stream: DataFrame, path: str, checkpoint: str, *, available_now: bool = False) -> StreamingQuery:
+    """Count each batch's verdicts by arrival minute; a late verdict adds to its minute in a later batch."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        reports.verdicts_per_minute(batch).write.mode("overwrite").parquet(_batch_folder(path, batch_id))
 
-def start_minute_windows(stream: DataFrame, path: str, checkpoint: str, *, watermark: str = "2 minutes",
-                         available_now: bool = False) -> StreamingQuery:
-    return _start(minute_windows(stream, watermark), checkpoint, available_now, path=path)
+    return _start(stream, checkpoint, available_now, foreach_batch=count)
 
 
-def close_open_windows(emitted: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Windows emitted by the stream plus those still open when a bounded run ended.
-
-    Once the input is exhausted every window is complete, so the ones the
-    watermark had not yet released are counted from the verdicts directly.
-    """
-    tail = reports.verdicts_per_minute(verdicts).join(emitted.select("window_start"), "window_start", "left_anti")
-    return emitted.unionByName(tail)
+def read_minute_windows(spark: SparkSession, path: str) -> DataFrame:
+    """Verdict counts per arrival minute over all batches so far."""
+    counts = ["verdicts", "alerts", "new_device", "sign_in"]
+    return spark.read.parquet(path).groupBy("window_start").agg(*[F.sum(c).alias(c) for c in counts])

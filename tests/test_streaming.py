@@ -80,9 +80,7 @@ def test_minute_windows_match_batch_count(spark, stream_run):
         streams._verdict_stream(spark, stream_run), path, stream_run.checkpoint("minutes_t"),
         available_now=True).awaitTermination()
     verdicts = spark.read.parquet(stream_run.verdicts)
-    emitted = spark.read.schema(
-        "window_start timestamp, verdicts bigint, alerts bigint, new_device bigint, sign_in bigint").parquet(path)
-    got = sorted(tuple(r) for r in consumers.close_open_windows(emitted, verdicts).collect())
+    got = sorted(tuple(r) for r in consumers.read_minute_windows(spark, path).collect())
     assert got == sorted(tuple(r) for r in verdicts_per_minute(verdicts).collect())
 
 
@@ -116,3 +114,23 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path):
     want, _ = _arrival_expected(spark, small_dir)
     got = {(r.topic_partition, r.topic_offset): (r.active, r.alert) for r in resumed.collect()}
     assert got == want
+
+
+def test_lagging_partitions_lose_nothing(spark, small_dir, tmp_path):
+    """One file per topic partition and one file per micro-batch, so most messages come far behind the newest."""
+    messages = read_table(spark, small_dir, LOGIN_MESSAGES)
+    messages.repartitionByRange(12, "topic_partition", "appended_at").write.parquet(f"{tmp_path}/landing")
+    queries = detector.start_detector(
+        spark, f"{tmp_path}/landing", read_table(spark, small_dir, USER_PROFILES), read_table(spark, small_dir, IP_LOCATIONS),
+        verdicts_path=f"{tmp_path}/verdicts", quarantine_path=f"{tmp_path}/quarantine", checkpoint_path=f"{tmp_path}/checkpoints",
+        max_files_per_trigger=1, available_now=True)
+    for q in queries:
+        q.awaitTermination()
+    key = ["topic_partition", "topic_offset"]
+    judged = spark.read.parquet(f"{tmp_path}/verdicts")
+    seen = judged.select(*key).union(spark.read.parquet(f"{tmp_path}/quarantine").select(*key))
+    assert sorted(seen.collect()) == sorted(messages.select(*key).distinct().collect())
+    stream = consumers.read_verdict_stream(spark, f"{tmp_path}/verdicts", judged.schema, max_files_per_trigger=1)
+    consumers.start_minute_windows(stream, f"{tmp_path}/minutes", f"{tmp_path}/checkpoints/minutes", available_now=True).awaitTermination()
+    got = sorted(tuple(r) for r in consumers.read_minute_windows(spark, f"{tmp_path}/minutes").collect())
+    assert got == sorted(tuple(r) for r in verdicts_per_minute(judged).collect())
