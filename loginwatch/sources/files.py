@@ -18,24 +18,30 @@ GEO_RANGES_CSV_SCHEMA = (
 )
 
 
+# Texts keep their white space.  An empty text is written quoted and a null bare; when reading, the
+# null mark is a text that cannot stand in a lookup, so a bare field is null and a quoted one is not.
+_CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_READ_CSV = _CSV | {"nullValue": "\x00"}
+
+
 def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
     """Profile CSV with a header; the quoted device list stays one comma-joined text."""
-    return spark.read.csv(path, schema=PROFILE_CSV_SCHEMA, header=True, quote='"', escape='"')
+    return spark.read.csv(path, schema=PROFILE_CSV_SCHEMA, header=True, **_READ_CSV)
 
 
 def read_geo_csv(spark: SparkSession, path: str) -> DataFrame:
     """IP-location CSV with a header."""
-    return spark.read.csv(path, schema=GEO_CSV_SCHEMA, header=True, quote='"', escape='"')
+    return spark.read.csv(path, schema=GEO_CSV_SCHEMA, header=True, **_READ_CSV)
 
 
 def read_geo_ranges_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless ten-column range file; the first line is data, not a header."""
-    return spark.read.csv(path, schema=GEO_RANGES_CSV_SCHEMA, header=False, quote='"', escape='"')
+    return spark.read.csv(path, schema=GEO_RANGES_CSV_SCHEMA, header=False, **_READ_CSV)
 
 
 def read_cities_csv(spark: SparkSession, path: str) -> DataFrame:
     """City populations with a header; only the named columns are kept, typed."""
-    raw = spark.read.csv(path, header=True, quote='"', escape='"')
+    raw = spark.read.csv(path, header=True, **_READ_CSV)
     return raw.select(
         F.col("City").cast("string"), F.col("State").cast("string"),
         F.col("Population").try_cast("bigint").alias("Population"),
@@ -49,7 +55,7 @@ def write_lookup_csv(df: DataFrame, path: str) -> None:
 
     One file per partition; readers take the folder as one table.
     """
-    df.write.mode("overwrite").csv(path, header=True, quote='"', escape='"')
+    df.write.mode("overwrite").csv(path, header=True, **_CSV)
 
 
 def write_records(df: DataFrame, path: str, column: str = "message") -> None:
