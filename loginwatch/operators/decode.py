@@ -58,6 +58,14 @@ def login_fields(obj: Column, request_id: Column) -> dict[str, Column]:
     return {"request_id": request_id, **typed, "malformed": ~readable}
 
 
+def _computed_once(df: DataFrame, keep: list[str], new: dict[str, Column]) -> DataFrame:
+    """Kept columns and new ones, which later filters read instead of computing them again.
+
+    A generated row is a step that the optimizer moves no expression across.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[value.alias(name) for name, value in new.items()]))))
+
+
 def decode_logins(messages: DataFrame) -> DataFrame:
     """One row per message: typed login fields plus a ``malformed`` flag.
 
@@ -70,14 +78,11 @@ def decode_logins(messages: DataFrame) -> DataFrame:
 
 def decode_message_rows(messages: DataFrame) -> DataFrame:
     """Decode every row as given (no removal of stored copies); usable on a stream."""
-    parsed = messages.withColumn("_v", parse_value(F.col("value")))
+    parsed = _computed_once(messages, [*MESSAGE_KEY, "appended_at"], {"_v": parse_value(F.col("value"))})
     fields = login_fields(F.col("_v"), _json_string(F.col("_v"), "RequestID"))
     readable_request = F.when(~fields["malformed"], fields["request_id"])
     fields["request_id"] = readable_request
-    return parsed.select(
-        *MESSAGE_KEY, "appended_at", *[fields[c].alias(c) for c in LOGIN_FIELDS],
-        fields["malformed"].alias("malformed"),
-    )
+    return _computed_once(parsed, [*MESSAGE_KEY, "appended_at"], {c: fields[c] for c in [*LOGIN_FIELDS, "malformed"]})
 
 
 def unwrap_envelopes(messages: DataFrame) -> DataFrame:
