@@ -29,6 +29,15 @@ def ipv4_number(col: Column) -> Column:
     return F.when(valid, value)
 
 
+def calendar_seconds(ts_s: Column) -> Column:
+    """Epoch seconds from year 1 to 9999, else null.
+
+    Device clocks can send any integer, such as microseconds; dates and
+    differences are only taken of times that a calendar has.
+    """
+    return F.when(ts_s.between(-62_135_596_800, 253_402_300_799), ts_s)
+
+
 def epoch_seconds_ceil(ts: Column) -> Column:
     """A timestamp as epoch seconds, rounded up to a whole second."""
     has_fraction = F.pmod(F.unix_micros(ts), F.lit(1_000_000)) > 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loginwatch import ALERT_BOTH, ALERT_NEW_DEVICE, ALERT_NONE, ALERT_SIGN_IN
-from loginwatch.functions.text import epoch_seconds_ceil
+from loginwatch.functions.text import calendar_seconds, epoch_seconds_ceil
 
 # Arrival order of stored messages.
 ARRIVAL_ORDER = ["appended_at", "topic_partition", "topic_offset"]
@@ -82,10 +82,13 @@ def decode_verdict_records(records: DataFrame, value_col: str = "message") -> Da
 
 
 def local_time_text(ts_s: Column, time_zone: str = "UTC") -> Column:
-    """Epoch seconds as wall-clock text in ``time_zone``, independent of the session time zone."""
-    utc_wall = F.timestamp_add("SECOND", ts_s, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Epoch seconds as wall-clock text in ``time_zone``, independent of the session time zone.
+
+    A time outside the calendar is written as its number of seconds.
+    """
+    utc_wall = F.timestamp_add("SECOND", calendar_seconds(ts_s), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     local_wall = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc_wall)
-    return F.date_format(local_wall, NOTIFICATION_TIME_FORMAT)
+    return F.coalesce(F.date_format(local_wall, NOTIFICATION_TIME_FORMAT), ts_s.cast("string"))
 
 
 def notification_text(time_zone: str = "UTC") -> Column:
@@ -136,7 +139,7 @@ def run_metrics(verdicts: DataFrame) -> DataFrame:
     agg = v.agg(
         F.count(F.lit(1)).alias("event_count"),
         F.min_by("ts_s", arrival).alias("run_start_s"),
-        F.sum(F.col("received_s") - F.col("ts_s")).alias("_lat"),
+        F.sum(F.col("received_s") - calendar_seconds(F.col("ts_s"))).alias("_lat"),
         F.max("received_s").alias("_last"),
     )
     out = agg.select(
@@ -154,7 +157,7 @@ def run_totals(verdicts: DataFrame) -> DataFrame:
     arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     return v.agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum(F.col("received_s") - F.col("ts_s")).alias("latency"),
+        F.sum(F.col("received_s") - calendar_seconds(F.col("ts_s"))).alias("latency"),
         F.min_by("ts_s", arrival).alias("run_start_s"),
     )
 
@@ -169,7 +172,7 @@ def marker_totals(verdicts: DataFrame, bucket_s: int = 60) -> DataFrame:
     """
     v = with_received(verdicts).withColumn(
         "_bucket", F.floor(F.unix_micros(F.col("appended_at")) / F.lit(bucket_s * 1_000_000)).cast("long"))
-    v = v.withColumn("_lat", F.col("received_s") - F.col("ts_s"))
+    v = v.withColumn("_lat", F.col("received_s") - calendar_seconds(F.col("ts_s")))
 
     per_bucket = v.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_nb"), F.sum("_lat").alias("_sb"))
     # One row per arrival bucket: bounded by the time span, not the data size.
@@ -213,7 +216,7 @@ def end_of_run_reports(verdicts: DataFrame, bucket_s: int = 60) -> DataFrame:
         F.col("_n").alias("event_count"),
         run_start.alias("run_start_s"),
         F.col("_s").alias("_lat_total"),
-        (F.col("received_s") - run_start).alias("duration_s"),
+        F.try_subtract("received_s", run_start).alias("duration_s"),
     )
     return finish_reports(at_markers)
 
@@ -231,7 +234,7 @@ def latency_percentiles(verdicts: DataFrame, accuracy: int = 10_000) -> DataFram
     1/accuracy) and returns values that occur in the data.
     """
     v = with_received(verdicts).select(
-        utc_date(F.col("appended_at")).alias("day"), (F.col("received_s") - F.col("ts_s")).alias("_lat"))
+        utc_date(F.col("appended_at")).alias("day"), (F.col("received_s") - calendar_seconds(F.col("ts_s"))).alias("_lat"))
     q = F.percentile_approx(F.col("_lat"), [0.5, 0.9, 0.99], accuracy)
     return v.groupBy("day").agg(F.count(F.lit(1)).alias("verdicts"), q.alias("_q")).select(
         "day", "verdicts",

@@ -381,7 +381,9 @@ def judge_sessions(
     aggregation on (user, session_start_s), with no per-user window.
     """
     in_cols = logins.columns
-    df = logins.withColumn("_user", F.col(user)).withColumn("_ts", F.col(ts).cast("long")) \
+    # Far outside any calendar times only keep their order, so that sums with them cannot overflow.
+    clamped = F.least(F.greatest(F.col(ts).cast("long"), F.lit(-(2**62))), F.lit(2**62))
+    df = logins.withColumn("_user", F.col(user)).withColumn("_ts", clamped) \
         .withColumn("_kind", F.col(kind).cast("long"))
     day = F.floor(F.col("_ts") / F.lit(slice_s)).cast("long") * F.lit(slice_s)
     # The logins feed the hot-day count and the slicing: compute them once.
@@ -390,14 +392,13 @@ def judge_sessions(
     # Days holding more than hot_rows logins of one user are cut finer: into
     # hot_slice_s-wide pieces when given, else into pieces whose width makes
     # the day's count average hot_rows per piece (at least one second).
-    # There are at most rows / hot_rows such days, which bounds the broadcast.
     adaptive = F.greatest(F.lit(1).cast("long"), F.floor(F.lit(slice_s * hot_rows) / F.col("count")).cast("long"))
     width = F.lit(hot_slice_s).cast("long") if hot_slice_s else adaptive
     hot = (
         df.groupBy("_user", "_day").count().where(F.col("count") > hot_rows)
         .select("_user", "_day", width.alias("_width"))
     )
-    df = df.join(F.broadcast(hot), ["_user", "_day"], "left")
+    df = df.join(hot, ["_user", "_day"], "left")
     fine = F.col("_day") + F.floor((F.col("_ts") - F.col("_day")) / F.col("_width")).cast("long") * F.col("_width")
     df = df.withColumn("_slice", F.when(F.col("_width").isNotNull(), fine).otherwise(F.col("_day")))
 

@@ -124,7 +124,7 @@ def active_session_probe(spark: SparkSession, data_dir: str, *, ttl_s: int = DEF
     resolved = enrich.resolved_logins(decode_logins(messages), profiles, geo)
     saved = saved_sessions(spark, data_dir)
     j = resolved.join(saved, "user_id", "left")
-    active = F.coalesce(F.col("saved_s") > F.col("ts_s") - F.lit(ttl_s), F.lit(False))
+    active = F.coalesce(F.try_add("saved_s", F.lit(ttl_s)) > F.col("ts_s"), F.lit(False))
     return j.select("topic_partition", "topic_offset", "user_id", "ts_s", "saved_s", active.alias("active"))
 
 
@@ -161,7 +161,7 @@ def order_sensitive_verdicts(spark: SparkSession, data_dir: str, *, ttl_s: int =
     stream = detected_verdicts(spark, data_dir, ttl_s=ttl_s).select(
         "topic_partition", "topic_offset", F.col("alert").alias("stream_alert"), "appended_at")
     both = batch.join(stream, ["topic_partition", "topic_offset"])
-    late = epoch_seconds_ceil(F.col("appended_at")) > F.col("ts_s") + F.lit(ttl_s)
+    late = epoch_seconds_ceil(F.col("appended_at")) - F.lit(ttl_s) > F.col("ts_s")
     return both.where(F.col("batch_alert") != F.col("stream_alert")).select(
         "topic_partition", "topic_offset", "user_id", "ts_s", "batch_alert", "stream_alert", late.alias("late"))
 
