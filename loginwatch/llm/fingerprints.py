@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 K = 4
-SIZE = 128
+SIZE = 64
 
 
 def _bind(value: Column, use) -> Column:
@@ -21,7 +21,7 @@ def _bind(value: Column, use) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """Chosen runs of a text as (hash, position of the first word).
+    """Chosen runs of a text as (32-bit hash, position of the first word).
 
     A text of fewer than K words is one run; where no run qualifies, all are
     taken, so that only a text without words has no anchor.
@@ -31,7 +31,7 @@ def anchors(text: Column) -> Column:
     def runs(h: Column) -> Column:
         def run(i: Column) -> Column:
             own = [F.get(h, i + j) for j in range(K)]
-            return F.struct(F.xxhash64(*own).alias("hash"), i.alias("position"), (F.least(own[0], own[-1]) <= F.least(*own[1:-1])).alias("closed"))
+            return F.struct(F.pmod(F.xxhash64(*own), F.lit(2**32)).alias("hash"), i.alias("position"), (F.least(own[0], own[-1]) <= F.least(*own[1:-1])).alias("closed"))
         last = F.greatest(F.size(h) - K, F.lit(0))
         return F.when(F.size(h) > 0, F.transform(F.sequence(F.lit(0), last), run)).otherwise(F.array())
 
@@ -43,9 +43,9 @@ def anchors(text: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """Text of the smallest distinct anchor hashes, 16 hexadecimal digits each; empty without words."""
+    """Text of the smallest distinct anchor hashes, 8 hexadecimal digits each; empty without words."""
     hashes = F.array_distinct(F.transform(anchors(text), lambda a: a["hash"]))
-    return F.array_join(F.transform(F.slice(F.sort_array(hashes), 1, SIZE), lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    return F.array_join(F.transform(F.slice(F.sort_array(hashes), 1, SIZE), lambda h: F.lpad(F.hex(h), 8, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -57,14 +57,12 @@ def likeness(a: Column, b: Column) -> Column:
     are alike.
     """
     def hashes(print_: Column) -> Column:
-        return F.regexp_extract_all(print_, F.lit("[0-9A-F]{16}"), F.lit(0))
+        return F.regexp_extract_all(print_, F.lit("[0-9A-F]{8}"), F.lit(0))
 
     def compare(both: Column) -> Column:
         def count(smallest: Column) -> Column:
             common = F.size(F.array_intersect(smallest, F.array_intersect(both["a"], both["b"])))
             return 2.0 * common / (common + F.size(smallest))
-        # Hashes are signed: those from 8 on are negative and so the smallest.
-        order = F.transform(F.array_union(both["a"], both["b"]), lambda h: F.struct((h < "8").alias("s"), h.alias("h")))
-        return _bind(F.transform(F.slice(F.sort_array(order), 1, SIZE), lambda x: x["h"]), count)
+        return _bind(F.slice(F.sort_array(F.array_union(both["a"], both["b"])), 1, SIZE), count)
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(
         _bind(F.struct(hashes(a).alias("a"), hashes(b).alias("b")), compare))

@@ -64,8 +64,8 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     blocks = token_files.write_token_files(_table(spark, data_dir, "documents"), new_folder(spark, "token-files"), tokenizer, end_id=1)
-    return token_files.read_token_files(blocks).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return token_files.read_token_files(
+        blocks, (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def held_out() -> Column:

@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -149,10 +149,15 @@ def _decode_files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"file": b.file, "doc_id": pd.array(b.doc_ids, dtype="Int64"), "start": b.ends - sizes, "ids": found})
 
 
-def read_token_files(blocks: DataFrame) -> DataFrame:
-    """Per document: doc_id, start (number of ids before it in all files), ids (little-endian 32-bit)."""
+def read_token_files(blocks: DataFrame, *columns: str | Column) -> DataFrame:
+    """Per document: doc_id, start (number of ids before it in all files) and ``columns``.
+
+    These are computed from ``ids``, the document's ids as little-endian
+    32-bit numbers, which by default are returned themselves.
+    """
     sizes = blocks.groupBy("file").agg(F.sum("n_ids").alias("size"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     before = sizes.select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
     docs = blocks.repartition("file").sortWithinPartitions("file", "block").mapInPandas(_decode_files, _DOC_SCHEMA)
-    return docs.join(before, "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    wanted = docs.select("file", "doc_id", "start", *(columns or ["ids"]))
+    return wanted.join(before, "file").withColumn("start", F.col("start") + F.col("before")).drop("file", "before")
