@@ -42,3 +42,14 @@ def epoch_seconds_ceil(ts: Column) -> Column:
     """A timestamp as epoch seconds, rounded up to a whole second."""
     has_fraction = F.pmod(F.unix_micros(ts), F.lit(1_000_000)) > 0
     return F.unix_seconds(ts) + F.when(has_fraction, F.lit(1)).otherwise(F.lit(0))
+
+
+# One decimal number from 0 to 255 without leading zeros.
+_OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+
+
+def strict_ipv4_number(col: Column) -> Column:
+    """A dotted IPv4 address as a 32-bit number; null for any other text, also padded or with leading zeros."""
+    parts = [F.split(col, r"\.")[i].cast("bigint") for i in range(4)]
+    value = ((parts[0] * 256 + parts[1]) * 256 + parts[2]) * 256 + parts[3]
+    return F.when(col.rlike(rf"\A{_OCTET}(\.{_OCTET}){{3}}\z"), value)

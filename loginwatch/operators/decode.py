@@ -14,7 +14,7 @@ MESSAGE_KEY = ["topic_partition", "topic_offset"]
 LOGIN_FIELDS = ["request_id", "user_id", "ts_s", "ip", "device", "is_last"]
 ARCHIVE_TEXTS = ["RequestID", "UserID", "Timestamp", "currentIP", "DeviceType", "isLast"]
 
-_INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def _json_timestamp(obj: Column) -> Column:
     kind = _json_type(obj, "Timestamp")
     return (
         F.when(kind == "STRING", integer_text(F.variant_get(obj, "$.Timestamp", "string")))
-        .when(kind.isin(*_INTEGER_TYPES), F.variant_get(obj, "$.Timestamp", "bigint"))
+        .when(kind.isin(*INTEGER_TYPES), F.variant_get(obj, "$.Timestamp", "bigint"))
     )
 
 

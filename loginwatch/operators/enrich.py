@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginwatch.functions.rules import home_match, is_home, is_known
-from loginwatch.operators.decode import MESSAGE_KEY, LOGIN_FIELDS
+from loginwatch.operators.decode import ARCHIVE_TEXTS, LOGIN_FIELDS, MESSAGE_KEY
+from loginwatch.sources.materialize import materialize
 
 REASON_MALFORMED = "malformed"
 REASON_UNKNOWN_USER = "unknown_user"
@@ -48,8 +49,12 @@ def locations(geo: DataFrame) -> DataFrame:
 
 def with_lookups(logins: DataFrame, profiles: DataFrame, geo: DataFrame,
                  user_col: str = "user_id", ip_col: str = "ip") -> DataFrame:
-    """Left-join the chosen profile and the IP location; add user_found, ip_found."""
-    prof = choose_profiles(profiles).withColumnRenamed("user_id", "_pu").withColumn("_pf", F.lit(True))
+    """Left-join the chosen profile and the IP location; add user_found, ip_found.
+
+    The chosen profiles are written once.  Spark splits a skewed join only
+    between two plain shuffles, and an account can hold a large share of all logins.
+    """
+    prof = materialize(choose_profiles(profiles)).withColumnRenamed("user_id", "_pu").withColumn("_pf", F.lit(True))
     loc = locations(geo).withColumnRenamed("ip", "_li").withColumn("_lf", F.lit(True))
     joined = (
         logins.join(prof, logins[user_col] == prof["_pu"], "left")
@@ -97,13 +102,18 @@ def resolved_logins(decoded: DataFrame, profiles: DataFrame, geo: DataFrame) ->
     return facts.where(F.col("user_found") & F.col("ip_found"))
 
 
-def rejection_reason(decoded: DataFrame, profiles: DataFrame, geo: DataFrame) -> DataFrame:
-    """Every decoded message with ``reason``: the first of malformed, unknown user, unknown IP."""
-    prof_ids = profiles.select(F.col("UserID").alias("_pu")).distinct().withColumn("_pf", F.lit(True))
+def rejection_reason(decoded: DataFrame, profiles: DataFrame, geo: DataFrame,
+                     user_col: str = "user_id", ip_col: str = "ip") -> DataFrame:
+    """Every decoded login with ``reason``: the first of malformed, unknown user, unknown IP.
+
+    The known ids are written once, for the reason given in :func:`with_lookups`;
+    malformed messages have no user id and are as skewed as a busy account.
+    """
+    prof_ids = materialize(profiles.select(F.col("UserID").alias("_pu")).distinct()).withColumn("_pf", F.lit(True))
     ips = geo.select(F.col("IP").alias("_li")).withColumn("_lf", F.lit(True))
     joined = (
-        decoded.join(prof_ids, decoded["user_id"] == prof_ids["_pu"], "left")
-        .join(ips, F.col("ip") == ips["_li"], "left")
+        decoded.join(prof_ids, decoded[user_col] == prof_ids["_pu"], "left")
+        .join(ips, F.col(ip_col) == ips["_li"], "left")
     )
     reason = (
         F.when(F.col("malformed"), F.lit(REASON_MALFORMED))
@@ -113,6 +123,12 @@ def rejection_reason(decoded: DataFrame, profiles: DataFrame, geo: DataFrame) ->
     return joined.withColumn("reason", reason).drop("_pu", "_pf", "_li", "_lf")
 
 
+def archive_rejects(archive: DataFrame, profiles: DataFrame, geo: DataFrame) -> DataFrame:
+    """Decoded archive rows that cannot be judged, each with its reason."""
+    rejected = rejection_reason(archive, profiles, geo, "UserID", "currentIP")
+    return rejected.select(*ARCHIVE_TEXTS, "reason").where(F.col("reason").isNotNull())
+
+
 def unresolved_logins(decoded: DataFrame, profiles: DataFrame, geo: DataFrame) -> DataFrame:
     """Messages that get no verdict, each with its reason."""
     rejected = rejection_reason(decoded, profiles, geo).where(F.col("reason").isNotNull())

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from loginwatch import ALERT_BOTH, ALERT_NEW_DEVICE, ALERT_NONE, ALERT_SIGN_IN
 from loginwatch.functions.text import calendar_seconds, epoch_seconds_ceil
+from loginwatch.sources.materialize import materialize
 
 # Arrival order of stored messages.
 ARRIVAL_ORDER = ["appended_at", "topic_partition", "topic_offset"]
@@ -162,21 +163,20 @@ def run_totals(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def marker_totals(verdicts: DataFrame, bucket_s: int = 60) -> DataFrame:
+def marker_totals(verdicts: DataFrame) -> DataFrame:
     """Per end-of-run marker: verdicts up to and including it (``_n``), their latency sum (``_s``).
 
-    Running totals are split in two so no task sees all verdicts: totals of
-    whole arrival buckets before the marker's bucket (a running sum over the
-    small per-bucket table, one row per ``bucket_s`` of arrival time), plus a
-    running count inside the marker's own bucket, partitioned by bucket.
+    The arrival order is cut into stretches of even size, one a partition, so
+    no task sees all verdicts, also when all arrive in one minute.  A running
+    total inside the marker's own stretch is added to those of whole stretches before it.
     """
-    v = with_received(verdicts).withColumn(
-        "_bucket", F.floor(F.unix_micros(F.col("appended_at")) / F.lit(bucket_s * 1_000_000)).cast("long"))
-    v = v.withColumn("_lat", F.col("received_s") - calendar_seconds(F.col("ts_s")))
+    v = with_received(verdicts)
+    latency = F.col("received_s") - calendar_seconds(F.col("ts_s"))
+    v = materialize(v.select(*ARRIVAL_ORDER, "is_last", "received_s", latency.alias("_lat"))
+                    .repartitionByRange(*ARRIVAL_ORDER).withColumn("_bucket", F.spark_partition_id()))
 
     per_bucket = v.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_nb"), F.sum("_lat").alias("_sb"))
-    # One row per arrival bucket: bounded by the time span, not the data size.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
     prior = per_bucket.select(
         "_bucket",
         F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_n_before"),
@@ -207,10 +207,10 @@ def finish_reports(totals: DataFrame) -> DataFrame:
     return _ratios(out)
 
 
-def end_of_run_reports(verdicts: DataFrame, bucket_s: int = 60) -> DataFrame:
+def end_of_run_reports(verdicts: DataFrame) -> DataFrame:
     """Cumulative run figures at every end-of-run marker, in arrival order (see :func:`marker_totals`)."""
     run_start = run_totals(verdicts).select("run_start_s").scalar()
-    at_markers = marker_totals(verdicts, bucket_s).select(
+    at_markers = marker_totals(verdicts).select(
         "topic_partition",
         "topic_offset",
         F.col("_n").alias("event_count"),

@@ -7,9 +7,10 @@ depends on the session.  That recurrence defeats ``lag()`` and
 logins to a single task, so an account that never pauses (a shared account
 can carry a large share of all rows) is split like any other.
 
-Each user's logins are cut into time slices: a day by default, and finer
-pieces of a day whose row count exceeds ``hot_rows``, sized so that each
-holds about ``hot_rows`` logins (or ``hot_slice_s`` wide when given).
+Each user's logins are cut into time slices: a day by default, and a day with
+more than ``hot_rows`` logins into pieces of about ``hot_rows`` each, by their
+actual counts, so a burst of minutes is cut as well.  Logins of one second stay
+together.
 The only state that crosses a slice boundary is L, the time of the last
 accepted login.  Inside a slice that starts at S, L matters only until the
 first acceptance, and only through the comparison L > ts - ttl_s; any
@@ -45,7 +46,7 @@ from bisect import bisect_right
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -364,7 +365,6 @@ def judge_sessions(
     initial: DataFrame | None = None,
     slice_s: int = DAY_S,
     hot_rows: int = 200_000,
-    hot_slice_s: int | None = None,
 ) -> DataFrame:
     """Add ``active``, ``accepted`` and ``session_start_s`` to every login.
 
@@ -389,18 +389,15 @@ def judge_sessions(
     # The logins feed the hot-day count and the slicing: compute them once.
     df = materialize(df.withColumn("_day", day))
 
-    # Days holding more than hot_rows logins of one user are cut finer: into
-    # hot_slice_s-wide pieces when given, else into pieces whose width makes
-    # the day's count average hot_rows per piece (at least one second).
-    adaptive = F.greatest(F.lit(1).cast("long"), F.floor(F.lit(slice_s * hot_rows) / F.col("count")).cast("long"))
-    width = F.lit(hot_slice_s).cast("long") if hot_slice_s else adaptive
-    hot = (
-        df.groupBy("_user", "_day").count().where(F.col("count") > hot_rows)
-        .select("_user", "_day", width.alias("_width"))
-    )
-    df = df.join(hot, ["_user", "_day"], "left")
-    fine = F.col("_day") + F.floor((F.col("_ts") - F.col("_day")) / F.col("_width")).cast("long") * F.col("_width")
-    df = df.withColumn("_slice", F.when(F.col("_width").isNotNull(), fine).otherwise(F.col("_day")))
+    # Days holding more than hot_rows logins of one user are cut where the count
+    # reaches the next multiple of hot_rows, between two seconds.
+    hot = df.groupBy("_user", "_day").count().where(F.col("count") > hot_rows).select("_user", "_day")
+    seconds = df.join(hot, ["_user", "_day"], "left_semi").groupBy("_user", "_day", "_ts").count()
+    earlier = Window.partitionBy("_user", "_day").orderBy("_ts").rowsBetween(Window.unboundedPreceding, -1)
+    piece = F.floor(F.coalesce(F.sum("count").over(earlier), F.lit(0)) / F.lit(hot_rows))
+    start = F.min("_ts").over(Window.partitionBy("_user", "_day", "_piece"))
+    cuts = materialize(seconds.withColumn("_piece", piece).select("_user", "_ts", start.alias("_cut")))
+    df = df.join(cuts, ["_user", "_ts"], "left").withColumn("_slice", F.coalesce("_cut", "_day"))
 
     if initial is not None:
         init = initial.select(

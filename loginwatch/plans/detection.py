@@ -10,6 +10,7 @@ from loginwatch.functions.text import epoch_seconds_ceil
 from loginwatch.operators import analytics, enrich, snapshot
 from loginwatch.operators.decode import ARCHIVE_TEXTS, decode_archive, decode_logins, unwrap_envelopes
 from loginwatch.operators.verdicts import VERDICT_COLUMNS, judge_archive, judge_logins
+from loginwatch.plans import lookups
 from loginwatch.plans.streams import detected_verdicts
 from loginwatch.sources.files import write_table
 from loginwatch.sources.materialize import materialize
@@ -47,9 +48,7 @@ def judged_logins(spark: SparkSession, data_dir: str, *, ttl_s: int = DEFAULT_TT
                   from_snapshot: bool = False, **engine) -> DataFrame:
     """Resolved messages with facts, session flags and verdicts (all columns)."""
     messages, profiles, geo = _inputs(spark, data_dir)
-    saved = None
-    if from_snapshot:
-        saved = snapshot.saved_sessions(read_table(spark, data_dir, SESSION_SNAPSHOT))
+    saved = saved_sessions(spark, data_dir) if from_snapshot else None
     return judge_logins(decode_logins(messages), profiles, geo, ttl_s=ttl_s, saved=saved, **engine)
 
 
@@ -99,23 +98,12 @@ def classify_archive(spark: SparkSession, data_dir: str, *, ttl_s: int = DEFAULT
 
 def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct archive rows that cannot be judged, with the first reason."""
-    archive, profiles, geo = _archive_inputs(spark, data_dir)
-    prof_ids = profiles.select(F.col("UserID").alias("_pu")).distinct().withColumn("_pf", F.lit(True))
-    ips = geo.select(F.col("IP").alias("_li")).withColumn("_lf", F.lit(True))
-    joined = (
-        archive.join(prof_ids, archive["UserID"] == prof_ids["_pu"], "left")
-        .join(ips, F.col("currentIP") == ips["_li"], "left")
-    )
-    reason = (
-        F.when(F.col("malformed"), F.lit(enrich.REASON_MALFORMED))
-        .when(F.col("_pf").isNull(), F.lit(enrich.REASON_UNKNOWN_USER))
-        .when(F.col("_lf").isNull(), F.lit(enrich.REASON_UNKNOWN_IP))
-    )
-    return joined.select(*ARCHIVE_TEXTS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return enrich.archive_rejects(*_archive_inputs(spark, data_dir))
 
 
 def saved_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot.saved_sessions(read_table(spark, data_dir, SESSION_SNAPSHOT))
+    """Saved time per user, written once: Spark can then split a busy account in the joins with it."""
+    return materialize(snapshot.saved_sessions(read_table(spark, data_dir, SESSION_SNAPSHOT)))
 
 
 def active_session_probe(spark: SparkSession, data_dir: str, *, ttl_s: int = DEFAULT_TTL_S) -> DataFrame:
@@ -166,6 +154,25 @@ def order_sensitive_verdicts(spark: SparkSession, data_dir: str, *, ttl_s: int =
         "topic_partition", "topic_offset", "user_id", "ts_s", "batch_alert", "stream_alert", late.alias("late"))
 
 
+def _outcomes(decoded: DataFrame, profiles: DataFrame, geo: DataFrame) -> DataFrame:
+    """The verdict of every readable message or, where it gets none, the reason."""
+    key = ["topic_partition", "topic_offset", "user_id", "ts_s"]
+    judged = judge_logins(decoded, profiles, geo).select(*key, F.col("alert").alias("outcome"))
+    return judged.union(enrich.unresolved_logins(decoded, profiles, geo).select(*key, "reason"))
+
+
+def lookup_refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins whose verdict or reason would change under refreshed profiles and IP locations."""
+    messages, profiles, geo = _inputs(spark, data_dir)
+    # A malformed message has no outcome that lookups could change.
+    readable = materialize(decode_logins(messages).where(~F.col("malformed")))
+    new_profiles = materialize(lookups.refresh_profiles(spark, data_dir).drop("source"))
+    new_geo = materialize(lookups.refresh_geo_lookup(spark, data_dir).drop("change"))
+    old = _outcomes(readable, profiles, geo).withColumnRenamed("outcome", "old_outcome")
+    new = _outcomes(readable, new_profiles, new_geo).select("topic_partition", "topic_offset", F.col("outcome").alias("new_outcome"))
+    return old.join(new, ["topic_partition", "topic_offset"]).where("old_outcome <> new_outcome")
+
+
 # Reference SQL (DuckDB) for jobs that need no session state, over the tables
 # registered as views under their names.  Tests compare the jobs with it.
 
@@ -195,3 +202,15 @@ SELECT * FROM judged WHERE reason IS NOT NULL
 def quarantine_archive(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write the archive rows that cannot be judged, with their reason, to a quarantine table."""
     write_table(archive_rejects(spark, data_dir), out_path)
+
+
+def quarantine_messages(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the stored messages that get no verdict, with their reason, to a quarantine table."""
+    write_table(rejected_messages(spark, data_dir), out_path)
+
+
+def save_session_snapshot(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Judge from the saved sessions and replace the snapshot at ``out_path``, which may be the one that was read."""
+    sessions = upsert_sessions(spark, data_dir).select(
+        F.col("user_id").alias("UserID"), F.col("last_accepted_s").cast("string").alias("LastLoginTime"))
+    write_table(materialize(sessions), out_path)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loginwatch.operators import prepare
-from loginwatch.sources.files import write_lookup_csv
+from loginwatch.operators import locate, prepare
+from loginwatch.operators.decode import decode_logins
+from loginwatch.sources.files import read_cities_csv, read_geo_ranges_csv, write_lookup_csv, write_records, write_table
+from loginwatch.sources.materialize import materialize
 from loginwatch.sources.tables import (
-    CITY_POPULATION, GEO_RANGES, IP_LOCATIONS, LOGIN_ARCHIVE, USER_PROFILES, read_table,
+    CITY_POPULATION, GEO_RANGES, IP_LOCATIONS, LOGIN_ARCHIVE, LOGIN_MESSAGES, USER_PROFILES, read_table,
 )
 
 
@@ -73,6 +76,20 @@ def replay_login_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.replay_messages(read_table(spark, data_dir, LOGIN_ARCHIVE))
 
 
+def geo_lookup_from_csv(spark: SparkSession, range_files: list[str], cities_file: str, *,
+                        country: str = prepare.DEFAULT_COUNTRY, k: int = prepare.DEFAULT_TOP_K,
+                        n: int = prepare.DEFAULT_PER_CITY) -> DataFrame:
+    """The IP lookup from raw CSV files: headerless range extracts, which may share rows, and cities with a header."""
+    ranges = prepare.union_geo_ranges(*[read_geo_ranges_csv(spark, path) for path in range_files])
+    return prepare.prepare_geo_lookup(ranges, read_cities_csv(spark, cities_file), country, k, n)
+
+
+def extend_ip_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup rows for the addresses that logins used but the lookup lacks, from the ranges that contain them."""
+    logins = decode_logins(read_table(spark, data_dir, LOGIN_MESSAGES)).where(~F.col("malformed"))
+    return locate.extend_lookup(logins, read_table(spark, data_dir, IP_LOCATIONS), read_table(spark, data_dir, GEO_RANGES))
+
+
 # Reference SQL (DuckDB) for the preparation jobs with default parameters,
 # over the tables registered as views under their names.  Tests compare the
 # jobs with it.
@@ -154,6 +171,26 @@ def export_geo_lookup(spark: SparkSession, data_dir: str, out_path: str) -> None
     write_lookup_csv(prepare_geo_lookup(spark, data_dir), out_path)
 
 
+def export_geo_lookup_from_csv(spark: SparkSession, range_files: list[str], cities_file: str, out_path: str) -> None:
+    """Prepare the IP lookup from raw CSV files and overwrite its CSV."""
+    write_lookup_csv(geo_lookup_from_csv(spark, range_files, cities_file), out_path)
+
+
 def export_profiles(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Refresh the profiles from the archive and overwrite the profile CSV."""
     write_lookup_csv(refresh_profiles(spark, data_dir).drop("source"), out_path)
+
+
+def save_refreshed_geo_lookup(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Replace the lookup stored at ``out_path``, which may itself be the one that is refreshed."""
+    write_table(materialize(refresh_geo_lookup(spark, data_dir).drop("change")), out_path)
+
+
+def save_extended_ip_lookup(spark: SparkSession, data_dir: str, lookup_path: str) -> None:
+    """Add the located addresses to the lookup folder ``lookup_path``; its other rows stay as they are."""
+    materialize(extend_ip_lookup(spark, data_dir)).write.mode("append").parquet(lookup_path)
+
+
+def publish_login_archive(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write every archived login as a wire record, one JSON text per line."""
+    write_records(replay_login_archive(spark, data_dir), out_path)

@@ -28,8 +28,9 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_of_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The verdicts are read three times (run start, bucket totals, markers): judge once.
-    return reports.end_of_run_reports(materialize(judged_logins(spark, data_dir)))
+    # The verdicts are read twice (run start, markers): judge once, and keep only what the reports need.
+    verdicts = judged_logins(spark, data_dir).select(*reports.ARRIVAL_ORDER, "ts_s", "is_last")
+    return reports.end_of_run_reports(materialize(verdicts))
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

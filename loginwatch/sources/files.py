@@ -21,7 +21,8 @@ GEO_RANGES_CSV_SCHEMA = (
 # Texts keep their white space.  An empty text is written quoted and a null bare; when reading, the
 # null mark is a text that cannot stand in a lookup, so a bare field is null and a quoted one is not.
 _CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READ_CSV = _CSV | {"nullValue": "\x00"}
+# A quoted text may hold line breaks.
+_READ_CSV = _CSV | {"nullValue": "\x00", "multiLine": True}
 
 
 def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:

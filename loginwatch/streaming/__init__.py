@@ -1,5 +1,6 @@
 """Structured Streaming jobs: the detector and the consumers of its verdict records."""
 
+from loginwatch.streaming.archive import start_login_archive
 from loginwatch.streaming.detector import (
     MESSAGE_SCHEMA,
     judge_stream,
@@ -21,6 +22,7 @@ __all__ = [
     "quarantine",
     "read_login_stream",
     "start_detector",
+    "start_login_archive",
     "read_session_table",
     "read_verdict_stream",
     "start_alert_reports",

@@ -15,16 +15,25 @@ from pyspark.sql.utils import AnalysisException
 
 from loginwatch import ALERT_NONE
 from loginwatch.operators import reports
-from loginwatch.streaming.detector import ARRIVAL_ORDER, SINK_COLUMNS
+from loginwatch.streaming.detector import ARRIVAL_ORDER
 
+# What a consumer reads of the verdict sink: where and when a record came, and its text.
+RECORD_SCHEMA = "topic_partition int, topic_offset bigint, appended_at timestamp, message string"
 
-def read_verdict_stream(spark: SparkSession, verdicts_path: str, schema,
-                        *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The verdict sink as a stream, from its first file."""
-    reader = spark.readStream.schema(schema)
+
+def read_verdict_stream(spark: SparkSession, verdicts_path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The records of the verdict sink as a stream, from its first file."""
+    reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(verdicts_path).select(*SINK_COLUMNS)
+    return typed_verdicts(reader.parquet(verdicts_path))
+
+
+def typed_verdicts(records: DataFrame) -> DataFrame:
+    """Typed verdicts from any stream of records: a topic's ``value`` bytes or the sink's ``message``."""
+    if "value" in records.columns:
+        records = records.withColumn("value", F.col("value").cast("string")).withColumnRenamed("value", "message")
+    return reports.decode_verdict_records(records)
 
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
@@ -99,9 +108,8 @@ def start_alert_reports(stream: DataFrame, notifications_path: str, reports_path
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            notes = reports.render_notifications(batch, time_zone).join(
-                batch.select("topic_partition", "topic_offset", "alert"), ["topic_partition", "topic_offset"])
-            notes.select("topic_partition", "topic_offset", "user_id", "alert", "notification") \
+            reports.only_alerts(batch).select(
+                "topic_partition", "topic_offset", "user_id", "alert", reports.notification_text(time_zone).alias("notification")) \
                 .write.mode("overwrite").parquet(_batch_folder(notifications_path, batch_id))
 
             prev = _carried(spark, state_path, batch_id) or {"events": 0, "latency": 0, "run_start_s": None}

@@ -1,5 +1,7 @@
 """The session engine against a sequential replay of every user's logins."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def _actual(df):
 @pytest.mark.parametrize("engine", [
     {},
     {"slice_s": 3600},
-    {"slice_s": 3600, "hot_rows": 5, "hot_slice_s": 120},
+    {"slice_s": 3600, "hot_rows": 5},
     {"slice_s": 86_400, "hot_rows": 50},
     {"hot_rows": 4},
 ])
@@ -92,7 +94,7 @@ def test_small_hand_built_sessions(spark):
         7: (False, False, None),
     }
     # The same answer when every ten minutes is its own slice and each is "hot".
-    assert _engine_rows(spark, rows, slice_s=600, hot_rows=1, hot_slice_s=60) == got
+    assert _engine_rows(spark, rows, slice_s=600, hot_rows=1) == got
 
 
 def test_saved_session_carries_in(spark):
@@ -104,7 +106,7 @@ def test_saved_session_carries_in(spark):
     assert got == {1: (True, False), 2: (False, True)}
 
 
-@pytest.mark.parametrize("engine", [{}, {"slice_s": 600, "hot_rows": 3, "hot_slice_s": 60}])
+@pytest.mark.parametrize("engine", [{}, {"slice_s": 600, "hot_rows": 3}])
 def test_session_openers_match_replay(spark, odd_dir, engine):
     from brute import replay_sessions
     from loginwatch.functions.rules import login_kind
@@ -120,3 +122,14 @@ def test_session_openers_match_replay(spark, odd_dir, engine):
                          order=["topic_partition", "topic_offset"], **engine)
     got = {(r.topic_partition, r.topic_offset): (r.active, r.accepted, r.session_start_s) for r in out.collect()}
     assert got == want
+
+
+def test_burst_of_one_account(spark):
+    """Thousands of logins within five minutes of one day, far more than a slice should hold."""
+    from brute import replay_sessions
+
+    rng = random.Random(5)
+    rows = sorted(("a", 1000 + rng.randrange(300) + 700 * (i % 7 == 0), rng.choice([0, 1, 1, 2]), i) for i in range(3000))
+    rows = [(u, t, k, i) for i, (u, t, k, _) in enumerate(rows)]
+    want = dict(enumerate(replay_sessions([(u, t, k) for u, t, k, _ in rows])))
+    assert _engine_rows(spark, rows, hot_rows=100) == want

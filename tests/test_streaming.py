@@ -99,7 +99,7 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path):
 
     def run_once():
         qs = detector.start_detector(
-            spark, str(landing), profiles, geo, verdicts_path=f"{root}/verdicts",
+            detector.read_login_stream(spark, str(landing)), profiles, geo, verdicts_path=f"{root}/verdicts",
             quarantine_path=f"{root}/quarantine", checkpoint_path=f"{root}/checkpoints", available_now=True)
         for q in qs:
             q.awaitTermination()
@@ -121,16 +121,16 @@ def test_lagging_partitions_lose_nothing(spark, small_dir, tmp_path):
     messages = read_table(spark, small_dir, LOGIN_MESSAGES)
     messages.repartitionByRange(12, "topic_partition", "appended_at").write.parquet(f"{tmp_path}/landing")
     queries = detector.start_detector(
-        spark, f"{tmp_path}/landing", read_table(spark, small_dir, USER_PROFILES), read_table(spark, small_dir, IP_LOCATIONS),
+        detector.read_login_stream(spark, f"{tmp_path}/landing", max_files_per_trigger=1), read_table(spark, small_dir, USER_PROFILES), read_table(spark, small_dir, IP_LOCATIONS),
         verdicts_path=f"{tmp_path}/verdicts", quarantine_path=f"{tmp_path}/quarantine", checkpoint_path=f"{tmp_path}/checkpoints",
-        max_files_per_trigger=1, available_now=True)
+        available_now=True)
     for q in queries:
         q.awaitTermination()
     key = ["topic_partition", "topic_offset"]
     judged = spark.read.parquet(f"{tmp_path}/verdicts")
     seen = judged.select(*key).union(spark.read.parquet(f"{tmp_path}/quarantine").select(*key))
     assert sorted(seen.collect()) == sorted(messages.select(*key).distinct().collect())
-    stream = consumers.read_verdict_stream(spark, f"{tmp_path}/verdicts", judged.schema, max_files_per_trigger=1)
+    stream = consumers.read_verdict_stream(spark, f"{tmp_path}/verdicts", max_files_per_trigger=1)
     consumers.start_minute_windows(stream, f"{tmp_path}/minutes", f"{tmp_path}/checkpoints/minutes", available_now=True).awaitTermination()
     got = sorted(tuple(r) for r in consumers.read_minute_windows(spark, f"{tmp_path}/minutes").collect())
     assert got == sorted(tuple(r) for r in verdicts_per_minute(judged).collect())
