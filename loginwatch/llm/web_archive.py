@@ -16,12 +16,14 @@ from loginwatch.sources.materialize import Workspace, materialize
 
 LEAF_BYTES = 1 << 16
 FANOUT = 16
+FILE_BYTES = 1 << 28
 
 
 def write_archive(pages: DataFrame) -> DataFrame:
     """Pages (page_id, url, html) as WARC records: file, offset, page_id, record.
 
-    Files hold consecutive page ids.  A null url or html is empty, and
+    Files hold consecutive page ids and about ``FILE_BYTES`` each at most, so
+    that the offsets of a file are one task's work at any size of the corpus.  A null url or html is empty, and
     repeated rows are each written.  Other columns are ignored.
     """
     body = F.coalesce("html", F.lit(""))
@@ -29,11 +31,13 @@ def write_archive(pages: DataFrame) -> DataFrame:
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]", " "),
         F.lit("\r\nWARC-Payload-Digest: sha256:"), F.sha2(body.cast("binary"), 256), F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"))
-    placed = materialize(pages.select("page_id", record.alias("record")).repartitionByRange("page_id").withColumn("file", F.spark_partition_id()))
+    total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    files = max(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // FILE_BYTES + 1)
+    placed = pages.select("page_id", record.alias("record")).repartitionByRange(files, "page_id").withColumn("file", F.spark_partition_id())
     before = Window.partitionBy("file").orderBy("page_id", F.xxhash64("record"), "_tie").rowsBetween(Window.unboundedPreceding, -1)
     sizes = placed.withColumn("_tie", F.monotonically_increasing_id()).withColumn(
         "offset", F.coalesce(F.sum(F.octet_length("record").cast("bigint")).over(before), F.lit(0)))
-    return sizes.select("file", "offset", "page_id", "record")
+    return materialize(sizes.select("file", "offset", "page_id", "record"))
 
 
 def _node(children: DataFrame, order: str) -> DataFrame:
