@@ -9,13 +9,16 @@ A file is a Parquet part whose rows are blocks.  Beside the planes a row
 holds the chunk index: the number of its first id, and which documents end in
 it and where, so any stretch of ids can be read without the others.
 
-Tokenizers that drop white space encode every word by itself.  Each task
-therefore encodes a word once and looks it up afterwards, by its 64-bit hash.
+Tokenizers that drop white space encode every word by itself.  Each Python
+worker therefore encodes a word once and looks it up afterwards, by its 64-bit hash.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,54 +32,89 @@ from loginwatch.llm.words import SPACED, batches, split_words
 from loginwatch.sources.materialize import write_and_read
 
 BLOCK_IDS = 1 << 17
-_CACHE_WORDS = 2_000_000
+# The tokenizer's preparation leaves lower-case letters as they are, so its model can encode them at once.
+_PLAIN = re.compile("([a-z]+)([.,]?)")
+_SLOT_BITS = 22
+_CACHE_IDS = 1 << 24
 
 _FILE_SCHEMA = "file int, block int, first bigint, n_ids int, planes array<binary>, doc_ids array<bigint>, ends array<bigint>"
 _DOC_SCHEMA = "file int, doc_id bigint, start bigint, ids binary"
 
 
 class WordEncoder:
-    """Encodes whole texts with a tokenizer that lower-cases and drops white space."""
+    """Encodes whole texts with a tokenizer that lower-cases and drops white space.
+
+    Known words stand in a table of fixed size at one of two slots that their hash
+    names.  A newer word may take a slot over; the older one is then encoded again when it returns.
+    """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self._signs = {sign: self._tokenizer.encode(sign, add_special_tokens=False).ids for sign in ["", ".", ","]}
         self._clear()
 
     def _clear(self) -> None:
-        self._known: dict[int, int] = {}  # word hash -> number in the tables below
-        self._first, self._length, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        """Encode new words as one text and share the ids out by where they stand in it."""
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-        encoded = self._tokenizer.encode("\n".join(words), add_special_tokens=False)
-        owner = np.searchsorted(starts, np.fromiter((o[0] for o in encoded.offsets), np.int64, len(encoded)), side="right") - 1
-        length = np.bincount(owner, minlength=len(words))
-        self._known.update(zip(hashes, range(len(self._length), len(self._length) + len(words))))
-        self._first = np.concatenate([self._first, len(self._ids) + np.cumsum(length) - length])
-        self._length = np.concatenate([self._length, length])
-        self._ids = np.concatenate([self._ids, np.array(encoded.ids, dtype=np.uint32)])
+        slots = 1 << _SLOT_BITS
+        self._hashes = np.zeros(slots, np.uint64)
+        self._first, self._length = np.zeros(slots, np.int32), np.zeros(slots, np.int32)
+        self._ids, self._used = np.zeros(_CACHE_IDS // 8, np.uint32), 0
+
+    def _encode_together(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """Ids of words encoded as one text, and how many are each word's, by where they stand in it."""
+        text = "\n".join(words)
+        starts = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == 10) + 1
+        encoded = self._tokenizer.encode(text, add_special_tokens=False)
+        owner = np.searchsorted(starts, np.fromiter((o[0] for o in encoded.offsets), np.int64, len(encoded)), side="right")
+        return encoded.ids, np.bincount(owner, minlength=len(words))[:len(words)]
+
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode new words; returns where the ids of each begin and how many they are."""
+        matches = [_PLAIN.fullmatch(w) for w in words]
+        tokenize = self._tokenizer.model.tokenize
+        plain = [[t.id for t in tokenize(m[1])] + self._signs[m[2]] for m in matches if m]
+        others, sizes = self._encode_together([w for w, m in zip(words, matches) if not m])
+        order = np.argsort([m is None for m in matches], kind="stable")
+        first, length = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        length[order] = [*map(len, plain), *sizes]
+        ends = self._used + np.cumsum(length[order])
+        first[order] = ends - length[order]
+        if ends[-1] > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.zeros(ends[-1], np.uint32)])
+        self._ids[self._used:ends[-1]] = [*chain.from_iterable(plain), *others]
+        self._used = int(ends[-1])
+        return first, length
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text, in order."""
         for batch in batches(texts):
-            if len(self._known) > _CACHE_WORDS:
+            if self._used > _CACHE_IDS:
                 self._clear()
             words = split_words(batch, SPACED)
-            hashes, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            hashes = hashes.tolist()
-            new = [i for i, h in enumerate(hashes) if h not in self._known]
-            if new:
-                spans = zip(words.first[at[new]].tolist(), words.end[at[new]].tolist())
-                self._learn([hashes[i] for i in new], [words.data[a:b].decode() for a, b in spans])
-            number = np.fromiter(map(self._known.__getitem__, hashes), np.int64, len(hashes))[which]
-            length = self._length[number]
-            ends = np.cumsum(length)
-            ids = self._ids[np.repeat(self._first[number] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
+            slot, other = words.hashes >> np.uint64(64 - _SLOT_BITS), words.hashes & np.uint64((1 << _SLOT_BITS) - 1)
+            slot = np.where(self._hashes[slot] == words.hashes, slot, other)
+            first, length = self._first[slot], self._length[slot]
+            new = np.flatnonzero(self._hashes[slot] != words.hashes)
+            if len(new):
+                _, at, which = np.unique(words.hashes[new], return_index=True, return_inverse=True)
+                at = new[at]
+                own = self._learn([words.data[a:b].decode() for a, b in zip(words.first[at].tolist(), words.end[at].tolist())])
+                first[new], length[new] = own[0][which], own[1][which]
+                # Of several new words for one slot, the same one must fill all three columns.
+                slot = words.hashes[at] >> np.uint64(64 - _SLOT_BITS)
+                taken, last = np.unique(np.where(self._hashes[slot] == 0, slot, other[at]), return_index=True)
+                self._hashes[taken], self._first[taken], self._length[taken] = words.hashes[at[last]], own[0][last], own[1][last]
+            ends = np.cumsum(length, dtype=np.int64)
+            ids = self._ids[np.repeat(first - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
             text_ends = np.concatenate([[0], ends])[np.cumsum(words.counts)]
             yield from np.split(ids, text_ends[:-1])
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next."""
+    return WordEncoder(path)
+
+
 def to_planes(ids: np.ndarray) -> list[bytes]:
     """Compressed byte planes of 32-bit ids, lowest first."""
     compress = zstandard.ZstdCompressor(level=1).compress
@@ -91,7 +129,7 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
 def _encode_file(tokenizer: str, end_id: int):
     """Task function: the blocks of one file, from documents in the order of their ids."""
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        file, encoder = TaskContext.get().partitionId(), WordEncoder(tokenizer)
+        file, encoder = TaskContext.get().partitionId(), _encoder(tokenizer)
         waiting, size, total, block, first, doc_ids, ends = [], 0, 0, 0, 0, [], []
 
         def row(ids: np.ndarray) -> pd.DataFrame:
