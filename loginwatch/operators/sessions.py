@@ -32,7 +32,7 @@ slice) and read it, sorted within partitions, through
 ``mapInPandas``, so Python sees sorted Arrow batches rather than one call per
 group, and memory holds one batch plus one slice.
 
-Inside a slice, acceptances are found by jumping, not by stepping: after an
+Long slices are summarised by jumping, not by stepping: after an
 accepted login at time t the next acceptance is the earlier of the next
 home-and-known login and the first one-of-two login at or after t + ttl_s,
 both found by binary search over the sorted slice.
@@ -144,14 +144,6 @@ class _Slice:
             after = None if live else int(self.ts[first])
         return exit_s, after
 
-    def accepted_mask(self, enter) -> np.ndarray:
-        mask = np.zeros(self.n, dtype=bool)
-        pos = self.first_accept(enter)
-        while pos < self.n:
-            mask[pos] = True
-            pos = self.next_accept(pos)
-        return mask
-
 
 def _optional_long(value):
     if value is None or value is pd.NA:
