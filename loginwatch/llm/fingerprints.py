@@ -3,8 +3,8 @@
 A closed syncmer is a run of ``K`` words whose smallest word hash is its first
 or its last.  Whether a run is chosen depends on its own words alone, so an
 edit changes the anchors around it and no others, and two texts that share a
-passage choose the same anchors in it.  The fingerprint keeps the smallest
-anchor hashes, from which the likeness of two texts is estimated.
+passage choose the same anchors in it.  The fingerprint keeps every anchor
+hash, so it grows with the text and a short shared passage in two long texts counts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 K = 4
-SIZE = 64
 
 
 def _bind(value: Column, use) -> Column:
@@ -21,7 +20,7 @@ def _bind(value: Column, use) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """Chosen runs of a text as (32-bit hash, position of the first word).
+    """Chosen runs of a text as (hash, position of the first word).
 
     A text of fewer than K words is one run; where no run qualifies, all are
     taken, so that only a text without words has no anchor.
@@ -31,7 +30,7 @@ def anchors(text: Column) -> Column:
     def runs(h: Column) -> Column:
         def run(i: Column) -> Column:
             own = [F.get(h, i + j) for j in range(K)]
-            return F.struct(F.pmod(F.xxhash64(*own), F.lit(2**32)).alias("hash"), i.alias("position"), (F.least(own[0], own[-1]) <= F.least(*own[1:-1])).alias("closed"))
+            return F.struct(F.xxhash64(*own).alias("hash"), i.alias("position"), (F.least(own[0], own[-1]) <= F.least(*own[1:-1])).alias("closed"))
         last = F.greatest(F.size(h) - K, F.lit(0))
         return F.when(F.size(h) > 0, F.transform(F.sequence(F.lit(0), last), run)).otherwise(F.array())
 
@@ -43,26 +42,20 @@ def anchors(text: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """Text of the smallest distinct anchor hashes, 8 hexadecimal digits each; empty without words."""
-    hashes = F.array_distinct(F.transform(anchors(text), lambda a: a["hash"]))
-    return F.array_join(F.transform(F.slice(F.sort_array(hashes), 1, SIZE), lambda h: F.lpad(F.hex(h), 8, "0")), "")
+    """The distinct anchor hashes of a text in ascending order; empty without words."""
+    return F.sort_array(F.array_distinct(F.transform(anchors(text), lambda a: a["hash"])))
+
+
+def written(print_: Column) -> Column:
+    """A fingerprint as text, 16 hexadecimal digits for each hash."""
+    return F.array_join(F.transform(print_, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of anchors in common, 0 to 1, estimated from two fingerprints.
+    """Share of anchors in common, 0 to 1, from two fingerprints.
 
-    Of the smallest hashes of both together, those in both estimate the
-    Jaccard similarity J; the result is 2J / (1 + J), the share of each text
-    that the other has when they are equally long.  Two texts without words
-    are alike.
+    With unequal numbers of anchors it is the share of both together (Dice's
+    coefficient).  Two texts without words are alike.
     """
-    def hashes(print_: Column) -> Column:
-        return F.regexp_extract_all(print_, F.lit("[0-9A-F]{8}"), F.lit(0))
-
-    def compare(both: Column) -> Column:
-        def count(smallest: Column) -> Column:
-            common = F.size(F.array_intersect(smallest, F.array_intersect(both["a"], both["b"])))
-            return 2.0 * common / (common + F.size(smallest))
-        return _bind(F.slice(F.sort_array(F.array_union(both["a"], both["b"])), 1, SIZE), count)
-    return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(
-        _bind(F.struct(hashes(a).alias("a"), hashes(b).alias("b")), compare))
+    both = F.size(a) + F.size(b)
+    return F.when(both == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / both)

@@ -34,6 +34,14 @@ def test_likeness_follows_the_shared_part(spark):
     assert max(r[0] for r in others.select(fp.likeness(F.col("a"), F.col("b"))).collect()) < 0.1
 
 
+def test_short_passage_shared_by_long_texts(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [tuple(" ".join([*(f"{side}{i}w{j}" for j in range(5000)), passage]) for side in "ab") for i in range(10)]
+    texts = spark.createDataFrame(rows, "a string, b string")
+    near = [r[0] for r in texts.select(fp.likeness(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b")))).collect()]
+    assert all(0.005 < x < 0.02 for x in near)
+
+
 def test_texts_without_words(spark):
     rows = spark.createDataFrame([(None, ""), ("", "a"), ("a", "a")], "a string, b string")
     assert [r[0] for r in rows.select(fp.likeness(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b")))).collect()] == [1.0, 0.0, 1.0]
