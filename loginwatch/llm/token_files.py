@@ -28,12 +28,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loginwatch.llm.words import SPACED, batches, split_words
+from loginwatch.llm.words import CASED, batches, split_words
 from loginwatch.sources.materialize import write_and_read
 
 BLOCK_IDS = 1 << 17
-# The tokenizer's preparation leaves lower-case letters as they are, so its model can encode them at once.
-_PLAIN = re.compile("([a-z]+)([.,]?)")
+# The tokenizer's preparation only lower-cases plain letters, so its model can encode them at once.
+# Other words keep their case: special tokens and the composition of accents depend on it.
+_PLAIN = re.compile("([A-Za-z]+)([.,]?)")
 _SLOT_BITS = 22
 _CACHE_IDS = 1 << 24
 
@@ -71,7 +72,7 @@ class WordEncoder:
         """Encode new words; returns where the ids of each begin and how many they are."""
         matches = [_PLAIN.fullmatch(w) for w in words]
         tokenize = self._tokenizer.model.tokenize
-        plain = [[t.id for t in tokenize(m[1])] + self._signs[m[2]] for m in matches if m]
+        plain = [[t.id for t in tokenize(m[1].lower())] + self._signs[m[2]] for m in matches if m]
         others, sizes = self._encode_together([w for w, m in zip(words, matches) if not m])
         order = np.argsort([m is None for m in matches], kind="stable")
         first, length = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
@@ -89,7 +90,7 @@ class WordEncoder:
         for batch in batches(texts):
             if self._used > _CACHE_IDS:
                 self._clear()
-            words = split_words(batch, SPACED)
+            words = split_words(batch, CASED)
             slot, other = words.hashes >> np.uint64(64 - _SLOT_BITS), words.hashes & np.uint64((1 << _SLOT_BITS) - 1)
             slot = np.where(self._hashes[slot] == words.hashes, slot, other)
             first, length = self._first[slot], self._length[slot]

@@ -18,9 +18,10 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _BATCH_BYTES = 1 << 20
 
 _LOWER = bytes(range(256)).lower()
-# Translation tables: A-Z lower-cased and every separator turned into a space.
+# Translation tables: every separator turned into a space and, except in CASED, A-Z lower-cased.
 ALPHANUMERIC = bytes(c if c in b"0123456789abcdefghijklmnopqrstuvwxyz" or c > 127 else 32 for c in _LOWER)
 SPACED = bytes(32 if c == 32 or 9 <= c <= 13 else c for c in _LOWER)
+CASED = bytes(32 if 9 <= c <= 13 else c for c in range(256))
 
 _powers: dict[int, np.ndarray] = {}
 
