@@ -114,7 +114,7 @@ def _candidate(found: Column) -> Column:
     def describe(m: Column) -> Column:
         token, near = m["token"], m["near"]
         word = F.lower(F.regexp_extract(near, r"([A-Za-z_]+)[^A-Za-z0-9]*$", 1))
-        changes = F.size(F.regexp_extract_all(token, F.lit("[A-Za-z]+[0-9]+"), F.lit(0)))
+        changes = F.size(F.regexp_extract_all(token, F.lit("(?<![A-Za-z])[A-Za-z]++[0-9]+"), F.lit(0)))
         letters, digits = token.rlike("[A-Za-z]"), token.rlike("^[0-9+/_-]+$")
         assigned, prose = near.rlike("[=:]\\s*[\"'`]?$"), near.rlike(r"(^|[A-Za-z,.;]\s+)$")
         votes = F.array(
@@ -185,9 +185,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     with Workspace(docs.sparkSession, "personal-data") as work:
         text = F.coalesce("text", F.lit(""))
-        tokens = F.filter(located(text, TOKEN), lambda m: F.char_length(m["match"]) <= 512)
         read = work.write(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), exact_spans(text).alias("exact"),
-                                      F.transform(tokens, _candidate).alias("candidates")))
+                                      F.transform(located(text, TOKEN), _candidate).alias("candidates")))
         free = F.filter("candidates", lambda c: ~F.exists("exact", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
         read = read.withColumn("candidates", free)
         start, weights = train_classifier(read.select(F.inline("candidates")))

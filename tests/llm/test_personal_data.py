@@ -53,5 +53,19 @@ def test_secrets_are_learned(spark):
     assert right >= 297
 
 
+def test_long_secrets(spark):
+    draw = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows, wanted = [], {}
+    for i in range(200):
+        alphabet, n = [(letters + letters.upper() + "0123456789+/", 1600), ("0123456789abcdef", 32)][i % 2]
+        before = "plain words on page 20240101 and order 1234567890, " + ["key: ", 'token = "'][i % 2]
+        rows.append((i, before + "".join(draw.choices(alphabet, k=n)) + " end", "", 0))
+        wanted[i] = ("secret", len(before), len(before) + n)
+    rows.append((200, "a" * 200_000 + "-1", "", 0))
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(wanted.get(r.doc_id) in [tuple(s) for s in r.spans] for r in found) >= 198
+
+
 def test_empty_table(spark):
     assert personal_data.find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
