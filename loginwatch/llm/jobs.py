@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginwatch.llm import line_dedup, near_duplicates, packing, personal_data, phrase_index, quality, token_files
+from loginwatch.llm import (
+    fill_in_middle, filter_audit, language_model, line_dedup, near_duplicates, packing, personal_data, phrase_index, quality, token_files,
+)
 from loginwatch.llm.rows import joined_sha256
 from loginwatch.sources.materialize import new_folder
 from loginwatch.sources.tables import table_path
@@ -78,3 +80,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
     scored = quality.score_quality(docs, quality.fit(docs, labels.where(~held_out())))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each source, by the order in which they are applied."""
+    return filter_audit.filter_interactions(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a language model of four fifths of them, chosen by the checksum of the id."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    model = language_model.train(docs.where(~held))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held.alias("held_out"), F.col("lm_tokens").alias("n_tokens"), F.col("lm_known").alias("n_known"),
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), F.col("lm_base").alias("base_score"), F.col("lm_score").alias("score"))
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut into a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    restored = fill_in_middle.restore(F.col("fim_text"), F.col("fim_form"))
+    return fill_in_middle.rearrange(docs, unit="line", seed=7).select(
+        "doc_id", F.col("fim_units").alias("n"), F.col("fim_form").alias("form"), F.col("fim_prefix").alias("prefix_chars"), F.col("fim_middle").alias("middle_chars"),
+        F.sha2(F.col("fim_text").cast("binary"), 256).alias("output_sha256"), F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
