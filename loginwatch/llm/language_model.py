@@ -105,16 +105,19 @@ def _packed(words: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
     """Rows for the parts that the distinct n-grams belong to."""
     hashes, words, counts = _merge(words, counts)
     part = _part(hashes, parts)
+    # N-grams with one first word side by side, and their bytes in planes, take less room on the way.
+    order = np.lexsort((words[:, 0], part))
+    part, words, counts = part[order], words[order], counts[order]
     cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[:len(part)])
     ends = [*cuts[1:], len(part)]
     short = np.ascontiguousarray(words, dtype="<u8").view(np.uint8).reshape(*words.shape, 8)[:, :, :WORD_BYTES]
     return pd.DataFrame({
-        "part": part[cuts].astype(np.int32), "words": [short[a:b].tobytes() for a, b in zip(cuts, ends)],
+        "part": part[cuts].astype(np.int32), "words": [short[a:b].transpose(1, 2, 0).tobytes() for a, b in zip(cuts, ends)],
         "counts": [counts[a:b].tobytes() for a, b in zip(cuts, ends)], "file": None, "summary": None})
 
 
 def _unpacked(words: bytes, counts: bytes, length: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
-    short = np.frombuffer(words, np.uint8).reshape(-1, length, WORD_BYTES)
+    short = np.frombuffer(words, np.uint8).reshape(length, WORD_BYTES, -1).transpose(2, 0, 1)
     full = np.zeros((len(short), length, 8), np.uint8)
     full[:, :, :WORD_BYTES] = short
     return full.view("<u8")[:, :, 0], np.frombuffer(counts, _type(columns)).reshape(-1, columns)

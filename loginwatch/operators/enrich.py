@@ -6,10 +6,11 @@ AQE at run time) broadcasts only when the measured size allows it, and
 falls back to a sort-merge join otherwise.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loginwatch.functions.rules import home_match, is_home, is_known
+from loginwatch.functions.text import utc_date
 from loginwatch.operators.decode import ARCHIVE_TEXTS, LOGIN_FIELDS, MESSAGE_KEY
 from loginwatch.sources.materialize import materialize
 
@@ -37,6 +38,11 @@ def choose_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def profile_versions(history: DataFrame) -> DataFrame:
+    """All versions of a profile history, with the dates from and to which each is in force."""
+    return history.select(F.col("UserID").alias("user_id"), F.col("Location").alias("home"), F.col("DeviceType").alias("devices"), "valid_from", "valid_to")
+
+
 def locations(geo: DataFrame) -> DataFrame:
     """IP lookup as (ip, city, state, country); IP is unique in the table."""
     return geo.select(
@@ -54,12 +60,22 @@ def with_lookups(logins: DataFrame, profiles: DataFrame, geo: DataFrame,
     The chosen profiles are written once.  Spark splits a skewed join only
     between two plain shuffles, and an account can hold a large share of all logins.
     """
-    prof = materialize(choose_profiles(profiles)).withColumnRenamed("user_id", "_pu").withColumn("_pf", F.lit(True))
+    return join_lookups(logins, materialize(choose_profiles(profiles)), geo, user_col, ip_col)
+
+
+def join_lookups(logins: DataFrame, chosen: DataFrame, geo: DataFrame, user_col: str = "user_id", ip_col: str = "ip") -> DataFrame:
+    """As :func:`with_lookups`, with profiles that are chosen already.
+
+    Where these have ``valid_from`` and ``valid_to``, a login finds the version
+    in force on the UTC date on which its message arrived.
+    """
+    prof = chosen.withColumnRenamed("user_id", "_pu").withColumn("_pf", F.lit(True))
+    same_user = logins[user_col] == prof["_pu"]
+    if "valid_from" in chosen.columns:
+        day = utc_date(logins["appended_at"])
+        same_user &= F.coalesce(prof["valid_from"] <= day, F.lit(True)) & F.coalesce(prof["valid_to"] > day, F.lit(True))
     loc = locations(geo).withColumnRenamed("ip", "_li").withColumn("_lf", F.lit(True))
-    joined = (
-        logins.join(prof, logins[user_col] == prof["_pu"], "left")
-        .join(loc, F.col(ip_col) == loc["_li"], "left")
-    )
+    joined = logins.join(prof, same_user, "left").join(loc, F.col(ip_col) == loc["_li"], "left")
     return (
         joined.withColumn("user_found", F.coalesce(F.col("_pf"), F.lit(False)))
         .withColumn("ip_found", F.coalesce(F.col("_lf"), F.lit(False)))
@@ -87,6 +103,15 @@ def enrich_logins(decoded: DataFrame, profiles: DataFrame, geo: DataFrame) -> Da
     return add_facts(with_lookups(readable, profiles, geo))
 
 
+def lookup_reason() -> Column:
+    """Why a login with its lookups joined gets no verdict: the first reason that applies, or null."""
+    return (
+        F.when(F.col("malformed"), F.lit(REASON_MALFORMED))
+        .when(~F.col("user_found"), F.lit(REASON_UNKNOWN_USER))
+        .when(~F.col("ip_found"), F.lit(REASON_UNKNOWN_IP))
+    )
+
+
 def signin_facts(decoded: DataFrame, profiles: DataFrame, geo: DataFrame) -> DataFrame:
     """Per readable login: lookups found, home_match, home, known and the location."""
     facts = enrich_logins(decoded, profiles, geo)

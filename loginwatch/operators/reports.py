@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loginwatch import ALERT_BOTH, ALERT_NEW_DEVICE, ALERT_NONE, ALERT_SIGN_IN
-from loginwatch.functions.text import calendar_seconds, epoch_seconds_ceil
+from loginwatch.functions.text import calendar_seconds, epoch_seconds_ceil, utc_date
 from loginwatch.sources.materialize import materialize
 
 # Arrival order of stored messages.
@@ -147,7 +147,7 @@ def run_metrics(verdicts: DataFrame) -> DataFrame:
         "event_count",
         "run_start_s",
         F.expr("_lat div event_count").alias("mean_latency_s"),
-        (F.col("_last") - F.col("run_start_s")).alias("duration_s"),
+        F.try_subtract("_last", "run_start_s").alias("duration_s"),
     )
     return _ratios(out)
 
@@ -221,12 +221,6 @@ def end_of_run_reports(verdicts: DataFrame) -> DataFrame:
     return finish_reports(at_markers)
 
 
-def utc_date(ts: Column) -> Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
-    return F.date_from_unix_date(days)
-
-
 def latency_percentiles(verdicts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Daily p50, p90 and p99 of arrival minus event time.
 

@@ -88,7 +88,7 @@ def signin_sessions(judged: DataFrame, ttl_s: int = DEFAULT_TTL_S) -> DataFrame:
             F.count(F.lit(1)).alias("logins"),
             F.count_if(F.col("alert") != ALERT_NONE).alias("alerts"),
         )
-        .withColumn("expires_s", F.col("last_accepted_s") + F.lit(ttl_s))
+        .withColumn("expires_s", F.try_add("last_accepted_s", F.lit(ttl_s)))
         .select("user_id", "started_s", "last_accepted_s", "expires_s", "logins", "alerts")
     )
 

@@ -39,13 +39,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str = "table") -> str:
     """Path of a new folder on shared storage, removed when the session's JVM ends."""
     path = f"{shared_root(spark)}/{_FOLDER}/{label}-{uuid.uuid4().hex}"
-    files, target = _file_system(spark, path)
+    files, target = file_system(spark, path)
     files.mkdirs(target)
     files.deleteOnExit(target)
     return path
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in its form."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
@@ -82,5 +83,5 @@ class Workspace:
         return self
 
     def __exit__(self, *_) -> None:
-        files, target = _file_system(self._spark, self.folder)
+        files, target = file_system(self._spark, self.folder)
         files.delete(target, True)

@@ -6,6 +6,8 @@ job uses; filters written downstream are pushed into the Parquet reader.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loginwatch.sources.versions import current_folders
+
 LOGIN_MESSAGES = "login_messages"
 LOGIN_ARCHIVE = "login_archive"
 USER_PROFILES = "user_profiles"
@@ -34,6 +36,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Named tables with their known columns, all from one version where tables were replaced."""
+    replaced = current_folders(spark, data_dir)
+    return [spark.read.parquet(replaced.get(name) or table_path(data_dir, name)).select(*COLUMNS[name]) for name in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a named table with its known columns."""
-    return spark.read.parquet(table_path(data_dir, name)).select(*COLUMNS[name])
+    """One named table with its known columns."""
+    return read_tables(spark, data_dir, name)[0]

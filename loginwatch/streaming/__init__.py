@@ -3,8 +3,6 @@
 from loginwatch.streaming.archive import start_login_archive
 from loginwatch.streaming.detector import (
     MESSAGE_SCHEMA,
-    judge_stream,
-    quarantine,
     read_login_stream,
     start_detector,
 )
@@ -18,8 +16,6 @@ from loginwatch.streaming.consumers import (
 
 __all__ = [
     "MESSAGE_SCHEMA",
-    "judge_stream",
-    "quarantine",
     "read_login_stream",
     "start_detector",
     "start_login_archive",

@@ -1,21 +1,22 @@
 """Stream consumers of the verdict sink: session table, alert reports, per-minute monitor.
 
 Each reads the detector's verdict records as a stream from the earliest
-position and keeps its progress in its own checkpoint.  Writes made from
-``foreachBatch`` go to a folder per batch id, overwritten when a batch is
-replayed after a failure, so a restart neither repeats nor skips output.
+position and keeps its progress in its own checkpoint.  Every micro-batch
+writes folders that carry its number, once, so a restart neither repeats nor
+skips output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from loginwatch import ALERT_NONE
 from loginwatch.operators import reports
-from loginwatch.streaming.detector import ARRIVAL_ORDER
+from loginwatch.streaming.detector import SESSION_SCHEMA, accepted_changes
+from loginwatch.streaming.state import CarriedTable, ChangeLog, write_batch
 
 # What a consumer reads of the verdict sink: where and when a record came, and its text.
 RECORD_SCHEMA = "topic_partition int, topic_offset bigint, appended_at timestamp, message string"
@@ -36,106 +37,60 @@ def typed_verdicts(records: DataFrame) -> DataFrame:
     return reports.decode_verdict_records(records)
 
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint)
-    if "foreach_batch" in sink:
-        writer = writer.foreachBatch(sink["foreach_batch"])
-    else:
-        writer = writer.format("parquet").outputMode("append").option("path", sink["path"])
+def _start(df: DataFrame, checkpoint: str, available_now: bool, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
-
-
 # Session table ------------------------------------------------------------
 
-def accepted_changes(verdicts: DataFrame) -> DataFrame:
-    """Per user in one batch: ts_s and arrival of the last accepted login in arrival order."""
-    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    return (
-        verdicts.where(F.col("alert") == ALERT_NONE)
-        .groupBy("user_id")
-        .agg(F.max_by("ts_s", arrival).alias("last_accepted_s"), F.max("appended_at").alias("last_arrival"))
-    )
-
-
-def start_session_table(stream: DataFrame, table_path: str, checkpoint: str,
-                        *, available_now: bool = False) -> StreamingQuery:
-    """Upsert each batch's changed users into the session table.
-
-    The table is a change log with one folder per batch; the current table is
-    the newest row per user (:func:`read_session_table`).
-    """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        accepted_changes(batch).write.mode("overwrite").parquet(_batch_folder(table_path, batch_id))
-
-    return _start(stream, checkpoint, available_now, foreach_batch=upsert)
+def start_session_table(stream: DataFrame, table_path: str, checkpoint: str, *, available_now: bool = False,
+                        compact_every: int = 20) -> StreamingQuery:
+    """Upsert each micro-batch's changed users into the session table (see :class:`ChangeLog`)."""
+    table = ChangeLog(stream.sparkSession, table_path, SESSION_SCHEMA, compact_every=compact_every)
+    return _start(stream, checkpoint, available_now, lambda batch, batch_id: table.write(accepted_changes(batch), batch_id))
 
 
 def read_session_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current session table: for each user the row of the newest batch."""
-    log = spark.read.parquet(table_path)
-    newest = F.max_by(F.struct("last_accepted_s", "last_arrival"), F.col("batch_id")).alias("_r")
-    return log.groupBy("user_id").agg(newest).select(
-        "user_id", F.col("_r.last_accepted_s").alias("last_accepted_s"), F.col("_r.last_arrival").alias("last_arrival"))
+    """Current session table: user_id, last_accepted_s, last_arrival."""
+    return ChangeLog(spark, table_path, SESSION_SCHEMA).read()
 
 
 # Alert notifications and run reports --------------------------------------
 
-def _carried(spark: SparkSession, state_path: str, batch_id: int) -> dict | None:
-    """Run totals after the previous batch: a single small row, or None at the start."""
-    try:
-        state = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    row = state.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return row[0].asDict() if row else None
-
-
 def start_alert_reports(stream: DataFrame, notifications_path: str, reports_path: str, state_path: str,
                         checkpoint: str, *, time_zone: str = "UTC", available_now: bool = False) -> StreamingQuery:
     """Write a notification per alert and, at every end-of-run marker, the cumulative run report.
 
-    Run totals (count, latency sum, run start) are carried from batch to
-    batch as one row per batch id; within a batch the figures at each marker
-    come from :func:`reports.marker_totals`.
+    Run totals (count, latency sum, run start) pass from one micro-batch to the
+    next as a single row; within a micro-batch the figures at each marker come from
+    :func:`reports.marker_totals`.
     """
+    spark = stream.sparkSession
+    carried = CarriedTable(spark, state_path, "events bigint, latency bigint, run_start_s bigint")
+
     def report(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            reports.only_alerts(batch).select(
-                "topic_partition", "topic_offset", "user_id", "alert", reports.notification_text(time_zone).alias("notification")) \
-                .write.mode("overwrite").parquet(_batch_folder(notifications_path, batch_id))
+            notes = reports.only_alerts(batch).select(
+                "topic_partition", "topic_offset", "user_id", "alert", reports.notification_text(time_zone).alias("notification"))
+            write_batch(notes, notifications_path, batch_id)
 
-            prev = _carried(spark, state_path, batch_id) or {"events": 0, "latency": 0, "run_start_s": None}
+            before = carried.before(batch_id).first() or Row(events=0, latency=0, run_start_s=None)
             totals = reports.run_totals(batch).first()
-            events = prev["events"] + (totals["events"] or 0)
-            latency = prev["latency"] + (totals["latency"] or 0)
-            run_start = prev["run_start_s"] if prev["run_start_s"] is not None else totals["run_start_s"]
-
-            markers = reports.marker_totals(batch)
-            at_markers = markers.select(
-                "topic_partition", "topic_offset",
-                (F.col("_n") + F.lit(prev["events"])).alias("event_count"),
-                F.lit(run_start).cast("bigint").alias("run_start_s"),
-                (F.col("_s") + F.lit(prev["latency"])).alias("_lat_total"),
-                (F.col("received_s") - F.lit(run_start)).alias("duration_s"),
-            )
-            reports.finish_reports(at_markers).write.mode("overwrite").parquet(_batch_folder(reports_path, batch_id))
-
-            spark.createDataFrame(
-                [(int(events), int(latency), None if run_start is None else int(run_start))],
-                "events bigint, latency bigint, run_start_s bigint",
-            ).write.mode("overwrite").parquet(_batch_folder(state_path, batch_id))
+            run_start = totals.run_start_s if before.run_start_s is None else before.run_start_s
+            start = F.lit(run_start).cast("bigint")
+            at_markers = reports.marker_totals(batch).select(
+                "topic_partition", "topic_offset", (F.col("_n") + before.events).alias("event_count"), start.alias("run_start_s"),
+                (F.col("_s") + before.latency).alias("_lat_total"), F.try_subtract("received_s", start).alias("duration_s"))
+            write_batch(reports.finish_reports(at_markers), reports_path, batch_id)
+
+            now = (before.events + totals.events, before.latency + (totals.latency or 0), run_start)
+            carried.write(spark.createDataFrame([now], "events bigint, latency bigint, run_start_s bigint"), batch_id)
         finally:
             batch.unpersist()
 
-    return _start(stream, checkpoint, available_now, foreach_batch=report)
+    return _start(stream, checkpoint, available_now, report)
 
 
 # Per-minute monitor -------------------------------------------------------
@@ -143,9 +98,9 @@ def start_alert_reports(stream: DataFrame, notifications_path: str, reports_path
 def start_minute_windows(stream: DataFrame, path: str, checkpoint: str, *, available_now: bool = False) -> StreamingQuery:
     """Count each batch's verdicts by arrival minute; a late verdict adds to its minute in a later batch."""
     def count(batch: DataFrame, batch_id: int) -> None:
-        reports.verdicts_per_minute(batch).write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+        write_batch(reports.verdicts_per_minute(batch), path, batch_id)
 
-    return _start(stream, checkpoint, available_now, foreach_batch=count)
+    return _start(stream, checkpoint, available_now, count)
 
 
 def read_minute_windows(spark: SparkSession, path: str) -> DataFrame:

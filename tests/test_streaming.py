@@ -98,11 +98,9 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path):
     root = f"{tmp_path}/run-{uuid.uuid4().hex}"
 
     def run_once():
-        qs = detector.start_detector(
+        detector.start_detector(
             detector.read_login_stream(spark, str(landing)), profiles, geo, verdicts_path=f"{root}/verdicts",
-            quarantine_path=f"{root}/quarantine", checkpoint_path=f"{root}/checkpoints", available_now=True)
-        for q in qs:
-            q.awaitTermination()
+            quarantine_path=f"{root}/quarantine", checkpoint_path=f"{root}/checkpoints", available_now=True).awaitTermination()
 
     pq.write_table(pa.Table.from_pandas(table.iloc[:half], schema=schema, preserve_index=False), landing / "part-0.parquet")
     run_once()
@@ -120,12 +118,10 @@ def test_lagging_partitions_lose_nothing(spark, small_dir, tmp_path):
     """One file per topic partition and one file per micro-batch, so most messages come far behind the newest."""
     messages = read_table(spark, small_dir, LOGIN_MESSAGES)
     messages.repartitionByRange(12, "topic_partition", "appended_at").write.parquet(f"{tmp_path}/landing")
-    queries = detector.start_detector(
+    detector.start_detector(
         detector.read_login_stream(spark, f"{tmp_path}/landing", max_files_per_trigger=1), read_table(spark, small_dir, USER_PROFILES), read_table(spark, small_dir, IP_LOCATIONS),
         verdicts_path=f"{tmp_path}/verdicts", quarantine_path=f"{tmp_path}/quarantine", checkpoint_path=f"{tmp_path}/checkpoints",
-        available_now=True)
-    for q in queries:
-        q.awaitTermination()
+        available_now=True).awaitTermination()
     key = ["topic_partition", "topic_offset"]
     judged = spark.read.parquet(f"{tmp_path}/verdicts")
     seen = judged.select(*key).union(spark.read.parquet(f"{tmp_path}/quarantine").select(*key))
