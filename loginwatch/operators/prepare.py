@@ -161,8 +161,8 @@ def duplicate_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
-def archive_cities(archive: DataFrame, geo: DataFrame) -> DataFrame:
-    """Distinct usable archive rows with the city of their IP: (UserID, city, DeviceType, ts_s)."""
+def archive_cities(archive: DataFrame, geo: DataFrame, *keep: str) -> DataFrame:
+    """Distinct usable archive rows with the city of their IP: UserID, city, DeviceType, ts_s and columns to keep."""
     ts = integer_text(F.col("Timestamp"))
     rows = (
         archive.distinct()
@@ -171,7 +171,7 @@ def archive_cities(archive: DataFrame, geo: DataFrame) -> DataFrame:
         .where(F.col("ts_s").isNotNull())
     )
     loc = geo.select(F.col("IP").alias("currentIP"), "city")
-    return rows.join(loc, "currentIP").select("UserID", "city", "DeviceType", "ts_s")
+    return rows.join(loc, "currentIP").select("UserID", "city", "DeviceType", "ts_s", *keep)
 
 
 def build_profiles(archive: DataFrame, geo: DataFrame) -> DataFrame:

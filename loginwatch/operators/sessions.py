@@ -59,6 +59,7 @@ from loginwatch.sources.materialize import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DAY_S = 86_400
+MIN_LONG, MAX_LONG = -(2**63), 2**63 - 1
 
 _SUMMARY_SCHEMA = T.StructType([
     T.StructField("_user", T.StringType()),
@@ -95,6 +96,8 @@ class _Slice:
         self._memo: dict[int, tuple] = {}
 
     def _first_either_from(self, threshold: int) -> int:
+        if threshold > MAX_LONG:
+            return self.n
         k = np.searchsorted(self.either_ts, threshold, side="left")
         return int(self.either_pos[k]) if k < len(self.either_pos) else self.n
 
@@ -215,7 +218,7 @@ def _summarise_slice(ts: list, kind: list, lo: int, hi: int, start: int, init, t
     # and the opener also where it passes the first home-and-known login (which
     # opens a session only when none is live).
     bp_enter, bp_exit, bp_open = [], [], []
-    first_enter, last_enter = start - ttl_s + 1, start - 1
+    first_enter, last_enter = max(start - ttl_s + 1, MIN_LONG), start - 1
     if first_enter <= last_enter:
         cands = {first_enter}
         first_both_seen = False
@@ -373,11 +376,10 @@ def judge_sessions(
     aggregation on (user, session_start_s), with no per-user window.
     """
     in_cols = logins.columns
-    # Far outside any calendar times only keep their order, so that sums with them cannot overflow.
-    clamped = F.least(F.greatest(F.col(ts).cast("long"), F.lit(-(2**62))), F.lit(2**62))
-    df = logins.withColumn("_user", F.col(user)).withColumn("_ts", clamped) \
+    df = logins.withColumn("_user", F.col(user)).withColumn("_ts", F.col(ts).cast("long")) \
         .withColumn("_kind", F.col(kind).cast("long"))
-    day = F.floor(F.col("_ts") / F.lit(slice_s)).cast("long") * F.lit(slice_s)
+    # The first slice of all starts with the smallest bigint.
+    day = F.coalesce(F.try_subtract("_ts", F.pmod("_ts", F.lit(slice_s))), F.lit(MIN_LONG))
     # The logins feed the hot-day count and the slicing: compute them once.
     df = materialize(df.withColumn("_day", day))
 

@@ -15,16 +15,13 @@ from loginwatch.plans.streams import detected_verdicts
 from loginwatch.sources.files import write_table
 from loginwatch.sources.materialize import materialize
 from loginwatch.sources.tables import (
-    IP_LOCATIONS, LOGIN_ARCHIVE, LOGIN_MESSAGES, SESSION_SNAPSHOT, USER_PROFILES, read_table,
+    IP_LOCATIONS, LOGIN_ARCHIVE, LOGIN_MESSAGES, SESSION_SNAPSHOT, USER_PROFILES, read_table, read_tables,
 )
+from loginwatch.sources.versions import publish_tables
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    return (
-        read_table(spark, data_dir, LOGIN_MESSAGES),
-        read_table(spark, data_dir, USER_PROFILES),
-        read_table(spark, data_dir, IP_LOCATIONS),
-    )
+    return read_tables(spark, data_dir, LOGIN_MESSAGES, USER_PROFILES, IP_LOCATIONS)
 
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,8 +206,8 @@ def quarantine_messages(spark: SparkSession, data_dir: str, out_path: str) -> No
     write_table(rejected_messages(spark, data_dir), out_path)
 
 
-def save_session_snapshot(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Judge from the saved sessions and replace the snapshot at ``out_path``, which may be the one that was read."""
+def save_session_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Judge from the saved sessions and publish the new snapshot under ``out_dir``, which may be ``data_dir``."""
     sessions = upsert_sessions(spark, data_dir).select(
         F.col("user_id").alias("UserID"), F.col("last_accepted_s").cast("string").alias("LastLoginTime"))
-    write_table(materialize(sessions), out_path)
+    publish_tables(spark, out_dir, {SESSION_SNAPSHOT: sessions})

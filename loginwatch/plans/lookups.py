@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from loginwatch.operators import locate, prepare
 from loginwatch.operators.decode import decode_logins
-from loginwatch.sources.files import read_cities_csv, read_geo_ranges_csv, write_lookup_csv, write_records, write_table
-from loginwatch.sources.materialize import materialize
+from loginwatch.sources.files import read_cities_csv, read_geo_ranges_csv, write_lookup_csv, write_records
 from loginwatch.sources.tables import (
     CITY_POPULATION, GEO_RANGES, IP_LOCATIONS, LOGIN_ARCHIVE, LOGIN_MESSAGES, USER_PROFILES, read_table,
 )
+from loginwatch.sources.versions import publish_tables
 
 
 def top_cities(spark: SparkSession, data_dir: str, *, k: int = prepare.DEFAULT_TOP_K) -> DataFrame:
@@ -181,14 +181,14 @@ def export_profiles(spark: SparkSession, data_dir: str, out_path: str) -> None:
     write_lookup_csv(refresh_profiles(spark, data_dir).drop("source"), out_path)
 
 
-def save_refreshed_geo_lookup(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Replace the lookup stored at ``out_path``, which may itself be the one that is refreshed."""
-    write_table(materialize(refresh_geo_lookup(spark, data_dir).drop("change")), out_path)
+def save_refreshed_geo_lookup(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Publish the refreshed IP lookup under ``out_dir``, which may be ``data_dir``."""
+    publish_tables(spark, out_dir, {IP_LOCATIONS: refresh_geo_lookup(spark, data_dir).drop("change")})
 
 
-def save_extended_ip_lookup(spark: SparkSession, data_dir: str, lookup_path: str) -> None:
-    """Add the located addresses to the lookup folder ``lookup_path``; its other rows stay as they are."""
-    materialize(extend_ip_lookup(spark, data_dir)).write.mode("append").parquet(lookup_path)
+def save_extended_ip_lookup(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Publish the IP lookup with the located addresses added under ``out_dir``, which may be ``data_dir``."""
+    publish_tables(spark, out_dir, {IP_LOCATIONS: read_table(spark, data_dir, IP_LOCATIONS).unionByName(extend_ip_lookup(spark, data_dir))})
 
 
 def publish_login_archive(spark: SparkSession, data_dir: str, out_path: str) -> None:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loginwatch.sources.versions import current_folders, publish
+
 PROFILE_CSV_SCHEMA = "UserID string, Location string, DeviceType string, Time bigint"
 GEO_CSV_SCHEMA = "IP string, Country string, State string, city string"
 # The raw range file has no header; its ten columns, in order.
@@ -25,14 +27,19 @@ _CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTr
 _READ_CSV = _CSV | {"nullValue": "\x00", "multiLine": True}
 
 
+def lookup_csv_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the current CSV files of a lookup: a version under ``path``, or ``path`` itself."""
+    return current_folders(spark, path).get("lookup", path)
+
+
 def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
     """Profile CSV with a header; the quoted device list stays one comma-joined text."""
-    return spark.read.csv(path, schema=PROFILE_CSV_SCHEMA, header=True, **_READ_CSV)
+    return spark.read.csv(lookup_csv_folder(spark, path), schema=PROFILE_CSV_SCHEMA, header=True, **_READ_CSV)
 
 
 def read_geo_csv(spark: SparkSession, path: str) -> DataFrame:
     """IP-location CSV with a header."""
-    return spark.read.csv(path, schema=GEO_CSV_SCHEMA, header=True, **_READ_CSV)
+    return spark.read.csv(lookup_csv_folder(spark, path), schema=GEO_CSV_SCHEMA, header=True, **_READ_CSV)
 
 
 def read_geo_ranges_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -52,11 +59,12 @@ def read_cities_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lookup_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a lookup as CSV with a header and no index column.
+    """Replace a lookup as CSV with a header and no index column.
 
-    One file per partition; readers take the folder as one table.
+    One file per partition; readers take the folder as one table.  The new
+    files become current when all are written (:func:`lookup_csv_folder`).
     """
-    df.write.mode("overwrite").csv(path, header=True, **_CSV)
+    publish(df.sparkSession, path, {"lookup": lambda folder: df.write.csv(folder, header=True, **_CSV)})
 
 
 def write_records(df: DataFrame, path: str, column: str = "message") -> None:
