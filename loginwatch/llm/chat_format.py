@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loginwatch.llm.rows import running
+
 _TURNS = "array<struct<role:string,text:string>>"
 
 
@@ -37,14 +39,11 @@ def _pieces(turns: Column) -> Column:
 
 def _loss_spans(pieces: Column, role: str) -> Column:
     """Start and end, in code points, of the texts of one role in the formatted text."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-    def step(done: Column, piece: Column) -> Column:
-        first = done["at"] + F.char_length(piece["before"])
-        end = first + F.char_length(piece["text"])
-        own = F.array(F.struct(first.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(piece["role"] == role, F.concat(done["spans"], own)).otherwise(done["spans"]).alias("spans"))
-    return F.aggregate(pieces, start, step, lambda done: done["spans"])
+    lengths = F.transform(pieces, lambda p: F.char_length(p["before"]) + F.char_length(p["text"]))
+    ends = F.slice(running(lengths, F.lit(0), lambda a, b: a + b), 2, F.size(pieces))
+    placed = F.zip_with(pieces, ends, lambda p, end: F.struct(
+        p["role"].alias("role"), (end - F.char_length(p["text"])).alias("start"), end.alias("end")))
+    return F.transform(F.filter(placed, lambda p: p["role"] == role), lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end")))
 
 
 def format_conversations(turns: DataFrame, *, learn: str = "assistant") -> DataFrame:

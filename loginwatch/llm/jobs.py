@@ -51,7 +51,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = ["email", "ip", "card", "phone"]
     exact = F.filter("spans", lambda s: s["kind"].isin(base))
     return found.select("doc_id", *map(count, base), F.sha2(written(exact).cast("binary"), 256).alias("base_sha256"),
-                        written(F.col("spans")).alias("spans"))
+                        written(F.col("spans")).alias("spans"), count("secret"), F.size("spans").cast("bigint").alias("n_spans"))
 
 
 def length_bucketed_batches(spark: SparkSession, data_dir: str) -> DataFrame:

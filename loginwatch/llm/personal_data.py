@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, payment cards and phone numbers have exact
 patterns and checks.  Secrets (passwords, tokens, access keys) have none, so
 they are learned without labelled data:
 
-1. Every longer token with a digit is a candidate.
+1. Every longer token with a digit is a candidate, and whatever is assigned to
+   a word such as "password" or "pin".
 2. Labelers vote for, against or abstain: the token's shape (regular
    expressions), the word before it (a gazetteer), the signs before it
    (context) and how letters and digits alternate.
@@ -25,7 +26,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loginwatch.llm.rows import text_key
+from loginwatch.llm.rows import bind, running, text_key
 from loginwatch.sources.materialize import Workspace, materialize
 
 # A match starts where its run of characters starts or where the last match ended.  Saying so, and
@@ -34,39 +35,55 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{8,}+"
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 
 # Words that announce a secret, and words that announce a harmless number or code.
 SECRET_WORDS = ["password", "passwd", "pwd", "passphrase", "pin", "secret", "token", "key", "apikey", "api_key",
                 "access_key", "secret_key", "auth", "bearer", "credential", "credentials"]
+# Whatever is assigned to a secret word, or else a longer token with a digit.  The quick look for a sign comes first.
+TOKEN = (r"""(?<=[:=]\s?["'`]?)(?<=(?<![A-Za-z])(?i:""" + "|".join(SECRET_WORDS) + r""")["']?\s?[:=]\s?["'`]?)[^\s"'`,;<>()=:]{3,}+"""
+         r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{8,}+")
 HARMLESS_WORDS = ["version", "isbn", "issn", "doi", "page", "section", "chapter", "figure", "table", "commit", "part", "model"]
 
 _FOUND = "array<struct<start:int,end:int,match:string,before:string>>"
 
 
-def _bind(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once for each row."""
-    return F.transform(F.array(value), use)[0]
-
-
 def located(text: Column, pattern: str) -> Column:
     """All matches with start and end in code points and the text since the last match."""
     parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"), F.split(text, pattern, -1).alias("pieces"))
 
-    def walk(found: Column) -> Column:
-        pairs = F.zip_with(found["matches"], F.slice(found["pieces"], 1, F.size(found["matches"])),
-                           lambda match, before: F.struct(match.alias("match"), before.alias("before")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
+    def place(found: Column) -> Column:
+        pairs = F.zip_with(found["matches"], F.slice(found["pieces"], 1, F.size(found["matches"])), lambda match, before: F.struct(
+            match.alias("match"), before.alias("before"), F.char_length(before).alias("gap"), F.char_length(match).alias("length")))
+
+        def with_starts(own: Column) -> Column:
+            ends = running(F.transform(own, lambda p: p["gap"] + p["length"]), F.lit(0), lambda a, b: a + b)
+            return F.zip_with(own, F.slice(ends, 1, F.size(own)), lambda p, at: F.struct(
+                (at + p["gap"]).alias("start"), (at + p["gap"] + p["length"]).alias("end"), p["match"].alias("match"), p["before"].alias("before")))
+        return bind(pairs, with_starts)
+    return bind(parts, lambda found: F.when(F.size(found["matches"]) > 0, place(found)).otherwise(F.array().cast(_FOUND)))
+
+
+def outside(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others, both with start and end.
+
+    In the order of their starts, a span is clear if all others that start
+    before it have ended, and the next one starts later.
+    """
+    def marked(of: Column, own: bool) -> Column:
+        return F.transform(of, lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), F.lit(own).alias("own"), (s if own else F.lit(None)).alias("span")))
 
-        def step(done: Column, pair: Column) -> Column:
-            first = done["at"] + F.char_length(pair["before"])
-            end = first + F.char_length(pair["match"])
-            row = F.struct(first.alias("start"), end.alias("end"), pair["match"].alias("match"), pair["before"].alias("before"))
-            return F.struct(end.alias("at"), F.concat(done["found"], F.array(row)).alias("found"))
-        return F.aggregate(pairs, start, step, lambda done: done["found"])
-    return _bind(parts, walk)
+    def clear(rows: Column) -> Column:
+        ended = running(F.transform(rows, lambda r: F.when(r["own"], 0).otherwise(r["end"])), F.lit(0), F.greatest)
+        far = F.lit(2**31 - 1)
+        following = F.reverse(running(F.reverse(F.transform(rows, lambda r: F.when(r["own"], far).otherwise(r["start"]))), far, F.least))
+        near = F.arrays_zip(rows.alias("row"), F.slice(ended, 1, F.size(rows)).alias("ended"), F.slice(following, 2, F.size(rows)).alias("following"))
+        kept = F.filter(near, lambda n: n["row"]["own"] & (n["ended"] <= n["row"]["start"]) & (n["following"] >= n["row"]["end"]))
+        return F.transform(kept, lambda n: n["row"]["span"])
+    rows = F.array_sort(F.concat(marked(spans, True), marked(others, False)), lambda a, b: a["start"] - b["start"])
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), bind(rows, clear)).otherwise(spans)
 
 
 # Exact kinds ----------------------------------------------------------------
@@ -87,7 +104,7 @@ def _valid_ip(match: Column) -> Column:
 
 
 def _valid_card(match: Column) -> Column:
-    return _bind(_digits(match), lambda d: F.when(F.char_length(d).between(13, 19), _luhn(d)).otherwise(False))
+    return bind(_digits(match), lambda d: F.when(F.char_length(d).between(13, 19), _luhn(d)).otherwise(False))
 
 
 def _valid_phone(match: Column) -> Column:
@@ -130,7 +147,7 @@ def _candidate(found: Column) -> Column:
             F.concat(F.lit("assigned "), assigned.cast("string")),
             F.concat(F.lit("announced "), word.isin(SECRET_WORDS).cast("string")))
         return F.struct(m["start"].alias("start"), m["end"].alias("end"), votes.alias("votes"), features.alias("features"))
-    return _bind(F.struct(found["start"], found["end"], found["match"].alias("token"), F.right(found["before"], F.lit(40)).alias("near")), describe)
+    return bind(F.struct(found["start"], found["end"], found["match"].alias("token"), F.right(found["before"], F.lit(40)).alias("near")), describe)
 
 
 def vote_probabilities(counts: dict[tuple[int, ...], int], steps: int = 50) -> dict[tuple[int, ...], float]:
@@ -187,8 +204,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         text = F.coalesce("text", F.lit(""))
         read = work.write(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), exact_spans(text).alias("exact"),
                                       F.transform(located(text, TOKEN), _candidate).alias("candidates")))
-        free = F.filter("candidates", lambda c: ~F.exists("exact", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-        read = read.withColumn("candidates", free)
+        read = read.withColumn("candidates", outside(F.col("candidates"), F.col("exact")))
         start, weights = train_classifier(read.select(F.inline("candidates")))
         known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.lit(None).cast("map<string,double>")
 

@@ -6,8 +6,8 @@ by the filter width, so nothing is cut between them.  A filter's strongest
 answer in a chunk counts for the chunk, the mean over all chunks of the text
 describes the document, and a logistic layer turns it into one probability.
 
-Training uses at most ``sample`` labelled documents, of each ``PARTS``
-stretches of text; scoring reads every byte of every document.
+Training uses at most ``sample`` labelled documents.  Training and scoring read
+every byte of a document.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FILTERS, WIDTH, CHUNK = 16, 5, 64
-PARTS, PART_CHARS = 6, 320
 _SLAB = 1 << 18
 
 
@@ -57,14 +56,16 @@ def _lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(filled + b"\0" * (WIDTH - 1), dtype=np.uint8), chunks
 
 
+def _chunk_answers(network: Network, data: np.ndarray) -> Iterator[np.ndarray]:
+    """Filter sums by chunk, position and filter, for a bounded stretch of chunks at a time."""
+    for first in range(0, len(data) - WIDTH + 1, _SLAB):
+        yield network.answers(data[first:first + _SLAB + WIDTH - 1]).reshape(-1, CHUNK, FILTERS)
+
+
 def score_texts(network: Network, texts: list[str | None]) -> np.ndarray:
     """Probability of good quality for each text, from all of its bytes."""
     data, chunks = _lay_out([(t or "").encode("utf-8", "replace") for t in texts])
-    strongest = []
-    for first in range(0, len(data) - WIDTH + 1, _SLAB):
-        answers = network.answers(data[first:first + _SLAB + WIDTH - 1])
-        strongest.append(answers.reshape(-1, CHUNK, FILTERS).max(axis=1))
-    active = np.maximum(np.concatenate(strongest) + network.bias, 0)
+    active = np.maximum(np.concatenate([a.max(axis=1) for a in _chunk_answers(network, data)]) + network.bias, 0)
     described = np.add.reduceat(active, np.cumsum(chunks) - chunks, axis=0) / chunks[:, None]
     return network.probability(described)
 
@@ -73,9 +74,9 @@ def score_texts(network: Network, texts: list[str | None]) -> np.ndarray:
 
 def _gradients(network: Network, texts: list[bytes], labels: np.ndarray) -> Network:
     data, chunks = _lay_out(texts)
-    answers = network.answers(data).reshape(-1, CHUNK, FILTERS)
-    at = answers.argmax(axis=1)
-    strongest = np.take_along_axis(answers, at[:, None], axis=1)[:, 0] + network.bias
+    found = [(at, np.take_along_axis(a, at[:, None], axis=1)[:, 0]) for a in _chunk_answers(network, data) for at in [a.argmax(axis=1)]]
+    at, strongest = map(np.concatenate, zip(*found))
+    strongest = strongest + network.bias
     starts = np.cumsum(chunks) - chunks
     described = np.add.reduceat(np.maximum(strongest, 0), starts, axis=0) / chunks[:, None]
     error = (network.probability(described) - labels) / len(labels)
@@ -108,14 +109,10 @@ def train_network(texts: list[str], labels: list[int], *, steps: int = 400, batc
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
-    """Stretches from all over the text, and the label, of at most ``sample`` documents chosen by hash."""
+    """Whole text and label of at most ``sample`` documents chosen by hash."""
     chosen = labels.where(F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label")) \
         .orderBy(F.xxhash64("doc_id"), "label").limit(sample)
-    text = F.coalesce("text", F.lit(""))
-    room = F.greatest(F.char_length(text) - PART_CHARS, F.lit(0))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.substr(text, F.floor(room * i / (PARTS - 1)).cast("int") + 1, F.lit(PART_CHARS)))
-    whole = F.char_length(text) <= PARTS * PART_CHARS
-    return docs.select("doc_id", F.when(whole, text).otherwise(F.array_join(parts, "\n")).alias("text")).join(chosen, "doc_id").select("text", "label")
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id").select("text", "label")
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Network:
@@ -133,12 +130,13 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
     labelled row gives every text about 0.5.
     """
     docs = docs.select(*[c for c in docs.columns if c != "score"])
-    sent = docs.sparkSession.sparkContext.broadcast(network)
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(network))  # plain arrays need no module on the executors
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned = Network(*sent.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                scores = score_texts(sent.value, part["text"].to_pylist())
+                scores = score_texts(learned, part["text"].to_pylist())
                 yield part.append_column("score", pa.array(scores, pa.float64()))
     return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from loginwatch.llm import personal_data
 
@@ -67,5 +68,40 @@ def test_long_secrets(spark):
     assert sum(wanted.get(r.doc_id) in [tuple(s) for s in r.spans] for r in found) >= 198
 
 
+def test_assigned_secrets_need_no_digit(spark):
+    """Words and short numbers assigned to a secret word, among ordinary secrets and harmless assignments."""
+    draw = random.Random(12)
+    rows, wanted = [], {}
+    for i in range(400):
+        word = "".join(draw.choices("abcdefghijkl", k=draw.randint(6, 14)))
+        name, secret = [("token = ", "".join(draw.choices("0123456789abcdef", k=32))), ("password: ", word), ("PIN=", str(draw.randint(1000, 9999))), ("monkey: ", word)][i % 4]
+        before = "some words, see page 12345678 and " + name
+        rows.append((i, before + secret + " then more", "", 0))
+        wanted[i] = [("secret", len(before), len(before) + len(secret))] if i % 4 < 3 else []
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum([tuple(s) for s in r.spans] == wanted[r.doc_id] for r in found) >= 390
+
+
+def test_long_logs_take_linear_time(spark):
+    """200,000 tokens, and addresses between them, in one text."""
+    lines = "".join(f"id{i:08d}x 10.0.{i % 256}.1 token=ab{i:010d}cd\n" for i in range(100_000))
+    start = time.monotonic()
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, lines, "", 0)], SCHEMA)).first()
+    assert sum(s.kind == "ip" for s in found.spans) == 100_000
+    assert time.monotonic() - start < 60
+
+
+def test_spans_outside_others(spark):
+    draw = random.Random(6)
+
+    def spans(n):
+        cuts = sorted(draw.sample(range(3000), 2 * n))
+        return list(zip(cuts[::2], cuts[1::2]))
+    rows = [(spans(draw.choice([0, 1, 5, 300])), spans(draw.choice([0, 1, 4, 300])) + spans(draw.choice([0, 2]))) for _ in range(60)]
+    docs = spark.createDataFrame(rows, "a array<struct<start:int,end:int>>, b array<struct<start:int,end:int>>")
+    for r in docs.select("a", "b", personal_data.outside(docs.a, docs.b).alias("clear")).collect():
+        assert r.clear == [s for s in r.a if not any(o.start < s.end and s.start < o.end for o in r.b)]
+
+
 def test_empty_table(spark):
     assert personal_data.find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
