@@ -21,6 +21,22 @@ def write_corpus(spark, folder):
     spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
 
 
+def test_own_columns_odd_rows_and_empty_tables(spark, tmp_path):
+    """Columns named like those of the operators come out unchanged; null, empty and long texts pass."""
+    write_corpus(spark, tmp_path)
+    odd = spark.createDataFrame([(300, None, None, None, None), (301, "", "", "", 0), (None, "no id but some words", "en", "s", 1), (302, "long words " * 40_000, "en", "s", 1)], DOCS)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").union(odd)
+    docs = docs.selectExpr("*", "doc_id * 2 as n_lines", "'mine' as Score", "doc_id + 1 as n_dropped")
+    for table in (docs, docs.limit(0)):
+        left = table
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, left, str(tmp_path)).persist()
+            assert left.columns == docs.columns, name
+            assert all(r.Score == "mine" and (r.doc_id is None or (r.n_lines, r.n_dropped) == (2 * r.doc_id, r.doc_id + 1)) for r in left.collect())
+        assert corpus_pipeline.STAGES[-1][1](spark, left, str(tmp_path)).count() >= left.count() > -1
+        assert bool(left.count()) == (table is docs)
+
+
 def test_stages(spark, tmp_path):
     write_corpus(spark, tmp_path)
     docs, left = spark.read.parquet(f"{tmp_path}/documents.parquet"), []

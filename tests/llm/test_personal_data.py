@@ -24,6 +24,8 @@ def brute(text):
         ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)]
+    if text and text.isalpha():
+        return []  # the patterns below would take hours over a long word
     return [(kind, m.start(), m.end()) for kind, pattern, valid in rules for m in re.finditer(pattern, text or "") if valid(m[0])]
 
 
