@@ -7,6 +7,8 @@ written before the next stage reads it.  ``data_dir`` holds the tables
 the last return the columns of ``documents``.  Null texts count as empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +18,26 @@ from loginwatch.sources.materialize import materialize
 from loginwatch.sources.tables import table_path
 
 
+def _beside(docs: DataFrame, added: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``work`` keeps of ``docs``, whose own columns are safe from those that it adds."""
+    names = {c: f"_own_{i}_{c}" for i, c in enumerate(docs.columns) if c.lower() in added}
+    back = {new: old for old, new in names.items()}
+    return work(docs.withColumnsRenamed(names)).drop(*added).withColumnsRenamed(back).select(*docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~jobs.held_out())
-    return quality.score_quality(docs, quality.fit(docs, labels)).where("score >= 0.5").select(*docs.columns)
+    network = quality.fit(docs, labels)
+    return _beside(docs, ["score"], lambda own: quality.score_quality(own, network).where("score >= 0.5"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut lines that stand in ten or more documents out of all of them; every document stays."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    kept = _beside(docs, ["n_lines", "n_dropped"], line_dedup.drop_repeated_lines)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return kept
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
