@@ -153,7 +153,8 @@ def _optional_long(value):
         return None
     if isinstance(value, float) and np.isnan(value):
         return None
-    return int(value)
+    # Beside nulls pandas holds integers as floats, which round the greatest ones up.
+    return min(int(value), MAX_LONG)
 
 
 def _complete_groups(batches, keys: list[str]):
