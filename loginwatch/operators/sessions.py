@@ -268,7 +268,7 @@ def _summarise_fn(ttl_s: int):
                 rows["bp_open"].append(bpo)
             out = pd.DataFrame(rows)
             for c in _SUMMARY_LONGS:
-                out[c] = pd.array(out[c].tolist(), dtype="Int64")
+                out[c] = pd.array(rows[c], dtype="Int64")
             yield out
     return summarise
 
