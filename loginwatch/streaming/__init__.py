@@ -6,6 +6,7 @@ from loginwatch.streaming.detector import (
     read_login_stream,
     start_detector,
 )
+from loginwatch.streaming.corrections import corrected_verdicts, start_correcting_detector
 from loginwatch.streaming.consumers import (
     read_session_table,
     read_verdict_stream,
@@ -16,12 +17,14 @@ from loginwatch.streaming.consumers import (
 
 __all__ = [
     "MESSAGE_SCHEMA",
+    "corrected_verdicts",
     "read_login_stream",
     "start_detector",
     "start_login_archive",
     "read_session_table",
     "read_verdict_stream",
     "start_alert_reports",
+    "start_correcting_detector",
     "start_minute_windows",
     "start_session_table",
 ]

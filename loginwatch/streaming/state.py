@@ -34,6 +34,20 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     return True
 
 
+def batches_before(spark: SparkSession, root: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """What micro-batches wrote under ``root``, all or those before number ``batch_id``, with their ``batch_id``."""
+    numbers = _batch_ids(spark, root)
+    paths = [batch_folder(root, n) for n in numbers if batch_id is None or n < batch_id]
+    schema = f"{schema}, batch_id bigint"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
+
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(n.removeprefix("batch_id=")) for n in folder_names(spark, root) if n.startswith("batch_id="))
+
+
 class _Folders:
     """Micro-batch folders under one root, of which the own ones can be removed."""
 
@@ -45,7 +59,7 @@ class _Folders:
             self._own.append(batch_id)
 
     def ids(self) -> list[int]:
-        return sorted(int(n.removeprefix("batch_id=")) for n in folder_names(self.spark, self.root) if n.startswith("batch_id="))
+        return _batch_ids(self.spark, self.root)
 
     def remove_before(self, batch_id: int) -> None:
         for old in [b for b in self._own if b < batch_id]:
