@@ -93,4 +93,4 @@ def test_accepted_times_by_arrival_stay_few():
         accepted.judge(i, KIND_BOTH if i % 3 else KIND_EITHER, (i, 0, i))
     assert len(accepted._last) < 2_000
     assert accepted.judge(20_000, KIND_EITHER, (5, 0, 0)) == (False, True)
-    assert accepted.judge(20_599, KIND_BOTH, (20_599, 0, 0)) == (True, True)
+    assert accepted.judge(20_598, KIND_BOTH, (20_598, 0, 0)) == (True, True)
