@@ -13,6 +13,10 @@ in the window, are the possible starts; each further list, adjusted by its
 own offset, removes the starts it does not confirm.  What is left is an exact
 match.  With a slack the same lists answer a proximity search instead.
 
+Items often share passages, such as instructions.  A window is searched once
+however many items hold it, windows go in parts with a bounded number of
+possible starts, and items that hold the same windows are reported in one row.
+
 Benchmarks are sent to the tasks in blocks of bounded size, one pass over the
 index for each block.
 """
@@ -30,17 +34,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginwatch.llm.rows import text_key
-from loginwatch.llm.words import ALPHANUMERIC, hash_words
+from loginwatch.llm.words import ALPHANUMERIC, hash_words, mix
 from loginwatch.sources.materialize import Workspace, materialize
 
 SEGMENT_WORDS = 1_000_000
 BLOCK_CHARS = 8_000_000
+# Possible starts examined at a time; a single word's list in one segment can exceed it.
+PART_STARTS = 1_000_000
 
 INDEX_SCHEMA = (
     "segment bigint, doc_ids array<bigint>, text_keys array<bigint>, starts array<int>, "
     "terms array<bigint>, ends array<int>, positions array<int>"
 )
-_HIT_SCHEMA = "segment bigint, doc_no int, item_id string, hit_words array<int>"
+_HIT_SCHEMA = "segment bigint, doc_no int, item_ids array<string>, hit_words array<int>"
 
 # Index ----------------------------------------------------------------------
 
@@ -99,6 +105,25 @@ def _windows(texts: list[str | None], length: int) -> dict[int, tuple[np.ndarray
     return {size: (np.concatenate(item), np.concatenate(rows)) for size, (item, rows) in grouped.items()}
 
 
+def _distinct_windows(item: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct windows, for each the number of the set of items that hold it, and those sets."""
+    rows, window = np.unique(rows, axis=0, return_inverse=True)
+    pairs = np.unique((window.ravel().astype(np.int64) << 32) | item)
+    window, item = pairs >> 32, pairs & 0xFFFFFFFF
+    firsts = np.searchsorted(window, np.arange(len(rows)))
+    names = np.add.reduceat(mix(item.astype(np.uint64) + np.uint64(1)), firsts)
+    _, one, holders = np.unique(names, return_index=True, return_inverse=True)
+    sets = np.split(item, firsts[1:])
+    order = np.argsort(holders, kind="stable")
+    return rows[order], holders[order], [sets[i] for i in one]
+
+
+def _parts(sizes: np.ndarray) -> list[slice]:
+    """Cuts of a list into stretches whose sizes add up to about PART_STARTS."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART_STARTS)) + 1
+    return [slice(a, b) for a, b in zip([0, *cuts], [*cuts, len(sizes)]) if b > a]
+
+
 class _Postings:
     """The lists of one segment as a single sorted array of (term, position) keys."""
 
@@ -154,55 +179,59 @@ class _Postings:
         return window, at
 
 
-def _hits(segment: int, postings: _Postings, item: np.ndarray, at: np.ndarray, names: list[str]) -> pd.DataFrame | None:
-    """One row per document and item with the positions hit."""
+def _hits(segment: int, postings: _Postings, holders: np.ndarray, at: np.ndarray, names: list[list[str]]) -> Iterator[pd.DataFrame]:
+    """One row per document and set of items with the positions hit."""
     if not len(at):
-        return None
-    key = np.unique((item << 32) | at)
-    item, at = key >> 32, key & 0xFFFFFFFF
+        return
+    key = np.unique((holders << 32) | at)
+    holders, at = key >> 32, key & 0xFFFFFFFF
     doc = postings.document(at)
-    cuts = np.flatnonzero(np.diff(item) | np.diff(doc)) + 1
+    cuts = np.flatnonzero(np.diff(holders) | np.diff(doc)) + 1
     firsts = np.concatenate([[0], cuts])
-    return pd.DataFrame({
-        "segment": segment, "doc_no": doc[firsts].astype(np.int32), "item_id": [names[i] for i in item[firsts]],
-        "hit_words": [part.astype(np.int32) for part in np.split(at, cuts)],
-    })
+    holders, doc, words = holders[firsts], doc[firsts].astype(np.int32), np.split(at.astype(np.int32), cuts)
+    for part in _parts(np.array([len(names[h]) for h in holders])):
+        yield pd.DataFrame({
+            "segment": segment, "doc_no": doc[part], "item_ids": [names[h] for h in holders[part]], "hit_words": words[part]})
 
 
 def _searcher(items, length: int, slack: int | None):
     """Task function that matches a broadcast block of items against index segments."""
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [name for name, _ in items.value]
+        ids = [name for name, _ in items.value]
         groups = _windows([text for _, text in items.value], length)
         vocabulary = np.unique(np.concatenate([rows.ravel() for _, rows in groups.values()] or [[]]))
-        groups = {size: (item, np.searchsorted(vocabulary, rows)) for size, (item, rows) in groups.items()}
+        phrases = []
+        for size, (item, rows) in groups.items():
+            windows, holders, sets = _distinct_windows(item, np.searchsorted(vocabulary, rows))
+            phrases.append((size, windows, holders, [[ids[i] for i in own] for own in sets]))
         for frame in frames:
             for row in frame.itertuples():
                 if not len(row.positions):
                     continue
                 postings = _Postings(row)
                 codes = postings.codes(vocabulary)
-                for size, (item, windows) in groups.items():
+                for size, windows, holders, names in phrases:
                     own = codes[windows]
                     present = (own >= 0).all(axis=1)
-                    window, at = postings.search(own[present], slack)
-                    item_hit = item[present][window]
-                    if slack is None:
-                        item_hit, at = np.repeat(item_hit, size), (at[:, None] + np.arange(size)).ravel()
-                    hits = _hits(row.segment, postings, item_hit, at, names)
-                    if hits is not None:
-                        yield hits
+                    own, held = own[present], holders[present]
+                    for part in _parts(postings.counts[own].min(axis=1)):
+                        window, at = postings.search(own[part], slack)
+                        hit_by = held[part][window]
+                        if slack is None:
+                            hit_by, at = np.repeat(hit_by, size), (at[:, None] + np.arange(size)).ravel()
+                        yield from _hits(row.segment, postings, hit_by, at, names)
     return search
 
 
 def search_index(index: DataFrame, items: DataFrame, *, window: int = 10, slack: int | None = None) -> DataFrame:
-    """Matches of benchmark items in a stored index: segment, doc_no, item_id (text), hit_words.
+    """Matches of benchmark items in a stored index: segment, doc_no, item_ids (texts), hit_words.
 
     Every run of ``window`` consecutive words of an item is searched as an
     exact phrase; an item of fewer words is one phrase.  With ``slack`` a run
     matches where all its words stand, in any order, at most that many words
-    from its rarest word, and the hit is that word.  A document can have
-    several rows for an item, with different or repeated positions.
+    from its rarest word, and the hit is that word.  A row names all items
+    that hold the phrases found.  A document can have several rows for an
+    item, with different or repeated positions.
     """
     spark = index.sparkSession
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
@@ -235,7 +264,7 @@ def contamination(docs: DataFrame, items: DataFrame, *, window: int = 10) -> Dat
         # One position can be hit by several items, so positions are counted once for each document.
         per_doc = hits.groupBy("segment", "doc_no").agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("hit_words")))).cast("bigint").alias("n_hit"),
-            F.collect_set("item_id").alias("item_ids"))
+            F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"))
         joined = indexed_documents(index).join(per_doc, ["segment", "doc_no"], "left")
         return materialize(joined.select(
             "doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),

@@ -2,6 +2,8 @@
 
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import pytest
 
@@ -45,6 +47,7 @@ def corpus():
 def test_matches_brute_force(spark, corpus, monkeypatch):
     docs, items = corpus
     monkeypatch.setattr(phrase_index, "BLOCK_CHARS", 150)
+    monkeypatch.setattr(phrase_index, "PART_STARTS", 20)
     found = phrase_index.contamination(
         spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"), window=4).collect()
     assert sorted(((r.doc_id, r.n_words, r.n_hit, sorted(r.item_ids)) for r in found), key=repr) == brute(docs, items, 4)
@@ -66,3 +69,24 @@ def test_empty_tables(spark):
     assert phrase_index.contamination(docs, items).count() == 0
     one = spark.createDataFrame([(1, "a b", "")], DOCS)
     assert [(r.n_words, r.n_hit) for r in phrase_index.contamination(one, items).collect()] == [(2, 0)]
+
+
+def test_shared_preambles_take_no_more_memory():
+    """Items made up for this test all begin with the same instructions, which thousands of documents hold."""
+    preamble = " ".join(f"instruction{i}" for i in range(30))
+    texts = [f"{preamble} d{i}" for i in range(5000)]
+    hashed = phrase_index.hash_words(texts, phrase_index.ALPHANUMERIC)
+    segment = phrase_index._segment_row(0, [(i, i, words) for i, words in enumerate(hashed)])
+
+    def search(n):
+        items = SimpleNamespace(value=[(f"i{i}", f"{preamble} question {i}") for i in range(n)])
+        tracemalloc.start()
+        rows = covered = 0
+        for found in phrase_index._searcher(items, 10, None)(iter([segment])):
+            assert found["item_ids"].map(len).eq(n).all()
+            rows, covered = rows + len(found), covered + found.groupby("doc_no")["hit_words"].agg(lambda w: len(set().union(*w))).max()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows >= 5000 and covered >= 30
+        return peak
+    assert search(1000) < 1.5 * search(10)
