@@ -6,13 +6,16 @@
    set size: a class near the top of its band also enters the next one.
    "Rare" comes from counts of all documents in a fixed number of hash
    buckets; the counts only steer the order, never the result.
-3. Tiles with equal members are compared once, and a large tile in blocks of
-   bounded size.  Hashed bitmaps bound each pair's overlap from above; classes
-   that no pair can link drop out.
+3. Tiles with equal members are compared once.  Hashed bitmaps bound each
+   pair's overlap from above; classes that no pair can link drop out.
 4. The rest is compared by exact intersection, and of each group only a star
    of links is kept, so a group of many near copies gives as many links as it
    has members.
 5. Components are joined across groups by alternating stars.
+6. A large tile is first compared only inside blocks of bounded size, which
+   share a few members.  That joins nearly all of its near copies.  What then
+   still stands outside the tile's largest component is compared with the
+   whole tile, so no link is lost and the work follows the size of the tile.
 
 N-grams are 64-bit hashes.
 """
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loginwatch.llm.rows import text_key
@@ -35,6 +38,7 @@ from loginwatch.sources.materialize import Workspace, materialize
 BUCKET_BITS = 20
 SLICES = 64
 BLOCK = 500  # classes of a tile that are compared at once
+SHARED = 16  # classes of a large tile that stand in each of its blocks
 
 
 # Sets -----------------------------------------------------------------------
@@ -153,13 +157,18 @@ def _may_link(sizes: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
 
 
 def _sift(percent: int):
-    """Task function over tile blocks: groups of classes that bitmaps cannot tell apart."""
+    """Task function over tile blocks: groups of classes that bitmaps cannot tell apart.
+
+    Pairs of two settled classes are known to be connected and are left out.
+    """
     def sift(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         groups, nodes = [], []
         for rows in _groups(frames, "block"):
             node, first = np.unique(rows["node"].to_numpy(), return_index=True)
             rows = rows.iloc[first]
-            labels = _labels(_may_link(rows["n_ngrams"].to_numpy(), rows["bits"].tolist(), percent))
+            unsettled = rows["unsettled"].to_numpy(dtype=bool)
+            possible = _may_link(rows["n_ngrams"].to_numpy(), rows["bits"].tolist(), percent)
+            labels = _labels(possible & (unsettled[:, None] | unsettled))
             for label in np.flatnonzero(np.bincount(labels) > 1):
                 members = node[labels == label]
                 name = int.from_bytes(hashlib.blake2b(members.tobytes(), digest_size=8).digest(), "little", signed=True)
@@ -221,20 +230,52 @@ def _sets(n: int):
 def _first_documents(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Rows of ``docs`` that stand for a class, with its node."""
     c = classes.select("node", F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"), "n_ngrams")
-    return docs.join(c.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(c["_id"]) & (docs["text_key"] == c["_key"])).drop("_id", "_key")
+    return docs.join(c, docs["doc_id"].eqNullSafe(c["_id"]) & (docs["text_key"] == c["_key"])).drop("_id", "_key")
 
 
-def _compared_tiles(work: Workspace, placed: DataFrame) -> DataFrame:
-    """Members of the tiles to compare: (block, node), large tiles dealt out in pairs of blocks."""
-    rows = work.write(placed.select("node", F.explode("tiles").alias("tile"))
-                      .withColumn("size", F.expr("count(*) over (partition by tile)")).where("size > 1"))
+def _shared_tiles(work: Workspace, placed: DataFrame) -> DataFrame:
+    """(tile, node, size) of tiles with several members; of tiles with equal members only one."""
+    members = placed.select("node", F.explode("tiles").alias("tile"))
+    # Counting reduces before the shuffle, and Spark can split a large tile in the joins.
+    sizes = work.write(members.groupBy("tile").agg(F.count("*").alias("size")).where("size > 1"))
+    rows = work.write(members.join(sizes.hint("merge"), "tile"))
     same = rows.groupBy("tile", "size").agg(F.bit_xor(F.xxhash64("node")).alias("x"), F.min("node").alias("low"))
     chosen = same.groupBy("size", "x", "low").agg(F.min("tile").alias("tile")).select("tile")
+    return work.write(rows.join(chosen.hint("merge"), "tile").select("tile", "node", "size"))
+
+
+def _numbers(count: Column) -> Column:
+    """0 to ``count`` - 1; nothing for 0."""
+    return F.filter(F.sequence(F.lit(0).cast("bigint"), count), lambda i: i < count)
+
+
+def first_blocks(tiles: DataFrame) -> DataFrame:
+    """(node, block, unsettled): small tiles whole, large ones in blocks that share some members."""
     blocks = F.ceil(F.col("size") / BLOCK)
-    own = F.pmod(F.xxhash64("node"), blocks)
-    pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda other: F.xxhash64(
-        "tile", F.least(own, other), F.greatest(own, other)))
-    return rows.join(chosen.hint("merge"), "tile").select("node", F.explode(pairs).alias("block"))
+    own = tiles.select("node", F.xxhash64("tile", F.pmod(F.xxhash64("node"), blocks)).alias("block"))
+    shared = tiles.where(F.col("size") > BLOCK) \
+        .groupBy("tile", "size", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(SHARED))).agg(F.min("node").alias("node"))
+    everywhere = shared.select("node", F.explode(F.transform(_numbers(blocks), lambda i: F.xxhash64("tile", i))).alias("block"))
+    return own.union(everywhere).withColumn("unsettled", F.lit(True))
+
+
+def open_blocks(tiles: DataFrame, joined: DataFrame) -> DataFrame:
+    """(node, block, unsettled) for large tiles whose members are not all in one component.
+
+    Members outside the largest component meet each other and all the rest.
+    """
+    known = tiles.where(F.col("size") > BLOCK).join(joined.hint("merge"), "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    parts = known.groupBy("tile", "size", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("tile", "size").agg(F.max(F.struct("n", "component")).alias("top")).where("top.n < size").select(
+        "tile", F.col("top.component").alias("largest"),
+        F.ceil(F.col("top.n") / BLOCK).alias("inner"), F.ceil((F.col("size") - F.col("top.n")) / BLOCK).alias("outer"))
+    rows = known.join(largest.hint("merge"), "tile").withColumn("unsettled", F.col("component") != F.col("largest"))
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("unsettled"), F.col("outer")).otherwise(F.col("inner")))
+    with_outer = F.transform(_numbers(F.col("outer")), lambda i: F.when(
+        F.col("unsettled"), F.xxhash64("tile", F.lit("outer"), F.least(own, i), F.greatest(own, i))).otherwise(F.xxhash64("tile", F.lit("inner"), i, own)))
+    with_inner = F.transform(_numbers(F.when(F.col("unsettled"), F.col("inner")).otherwise(0)), lambda i: F.xxhash64("tile", F.lit("inner"), own, i))
+    return rows.select("node", F.explode(F.concat(with_outer, with_inner)).alias("block"), "unsettled")
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
@@ -263,16 +304,23 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
             F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("low_id"),
         ).withColumn("node", F.monotonically_increasing_id()))
         placed = work.write(_first_documents(docs.mapInPandas(
-            _place(counts, words, percent), "doc_id bigint, text_key bigint, tiles array<bigint>, bits binary"), classes))
-        compared = _compared_tiles(work, placed).join(placed.select("node", "n_ngrams", "bits").hint("merge"), "node")
-        groups = work.write(compared.repartition("block").sortWithinPartitions("block").mapInPandas(
-            _sift(percent), "group bigint, node bigint").distinct())
-
-        wanted = classes.join(groups.select("node").distinct(), "node", "left_semi")
-        sets = _first_documents(docs, wanted).select("node", "text").mapInPandas(_sets(words), "node bigint, ngrams array<bigint>")
-        links = groups.join(sets.hint("merge"), "node").repartition("group").sortWithinPartitions("group") \
-            .mapInPandas(_link(percent), "a bigint, b bigint")
-        joined = connected(work, links)
+            _place(counts, words, percent), "doc_id bigint, text_key bigint, tiles array<bigint>, bits binary"), classes.hint("shuffle_hash")))
+
+        def links(blocks: DataFrame) -> DataFrame:
+            compared = blocks.join(placed.select("node", "n_ngrams", "bits").hint("merge"), "node")
+            groups = work.write(compared.repartition("block").sortWithinPartitions("block").mapInPandas(
+                _sift(percent), "group bigint, node bigint").distinct())
+            # A written table has a known size: Spark sends it to the texts only if it is small.
+            wanted = work.write(classes.join(groups.select("node").distinct(), "node", "left_semi"))
+            sets = _first_documents(docs, wanted).select("node", "text").mapInPandas(_sets(words), "node bigint, ngrams array<bigint>")
+            return groups.join(sets.hint("merge"), "node").repartition("group").sortWithinPartitions("group") \
+                .mapInPandas(_link(percent), "a bigint, b bigint")
+
+        tiles = _shared_tiles(work, placed)
+        joined = connected(work, links(first_blocks(tiles)))
+        still_open = work.write(open_blocks(tiles, joined))
+        if not still_open.isEmpty():
+            joined = connected(work, joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links(still_open)))
 
         labelled = classes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
         lowest = labelled.groupBy("component").agg(F.min("low_id").alias("component_id"))

@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loginwatch.llm import near_duplicates
-from loginwatch.llm.components import connected
+from loginwatch.operators.components import connected
 from loginwatch.sources.materialize import Workspace
 
 SCHEMA = "doc_id long, text string, node string, tiles int"
@@ -62,6 +63,44 @@ def test_matches_all_pairs(spark, monkeypatch, block):
     assert sorted(((r.doc_id, r.n_ngrams, r.component_id) for r in found), key=repr) == brute(rows, 4, 85)
 
 
+def test_large_group_of_differing_copies(spark, monkeypatch):
+    """Each text differs from one made-up base; some only link through others, and some with none."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    monkeypatch.setattr(near_duplicates, "SHARED", 3)
+    draw = random.Random(4)
+    base, rows = [f"w{i}" for i in range(100)], []
+    for i in range(400):
+        text = list(base)
+        for _ in range(draw.choice([1, 1, 2, 3, 5])):
+            text[draw.randrange(100)] = f"x{draw.randrange(3)}"
+        rows.append((i, " ".join(text), "", 1))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(5), words=4, percent=85).collect()
+    expected = brute(rows, 4, 85)
+    assert sorted(((r.doc_id, r.n_ngrams, r.component_id) for r in found), key=repr) == expected
+    assert len({r[2] for r in expected}) > 1
+
+
+def test_blocks_follow_the_size_of_a_tile(spark):
+    def tiles(n):
+        return spark.range(n).selectExpr("7L as tile", "id as node", f"{n}L as size")
+    for n in (20_000, 80_000):
+        assert near_duplicates.first_blocks(tiles(n)).count() < 1.1 * n
+        joined = spark.range(n).selectExpr("id as node", "if(id < 100, id, 100L) as component")
+        assert near_duplicates.open_blocks(tiles(n), joined).count() <= 1.2 * n
+        assert near_duplicates.open_blocks(tiles(n), joined.withColumn("component", F.lit(0))).isEmpty()
+
+
+def test_open_blocks_hold_every_open_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    component = {i: 0 if i < 40 else 40 + i % 4 for i in range(60)}
+    tiles = spark.range(60).selectExpr("7L as tile", "id as node", "60L as size")
+    blocks = {}
+    for r in near_duplicates.open_blocks(tiles, spark.createDataFrame(list(component.items()), "node long, component long")).collect():
+        blocks.setdefault(r.block, []).append(r.node)
+    met = {(a, b) for nodes in blocks.values() for a in nodes for b in nodes}
+    assert all((a, b) in met for a in component for b in component if component[a] != component[b])
+
+
 def test_empty_table(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
