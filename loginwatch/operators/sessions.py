@@ -10,7 +10,8 @@ can carry a large share of all rows) is split like any other.
 Each user's logins are cut into time slices: a day by default, and a day with
 more than ``hot_rows`` logins into pieces of about ``hot_rows`` each, by their
 actual counts, so a burst of minutes is cut as well.  Logins of one second stay
-together.
+together; of a second with more than ``hot_rows`` logins only the two that can change
+the session pass through the engine, and the others follow from them by a join.
 The only state that crosses a slice boundary is L, the time of the last
 accepted login.  Inside a slice that starts at S, L matters only until the
 first acceptance, and only through the comparison L > ts - ttl_s; any
@@ -46,7 +47,7 @@ from bisect import bisect_right
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -350,6 +351,30 @@ def _judge_fn(ttl_s: int, out_cols: list[str]):
     return judge
 
 
+def _deciding_logins(held: DataFrame, place: Column) -> DataFrame:
+    """Per busy second, the logins that decide it: the first that can be accepted (or else the first), and the first home-and-known one.
+
+    Once a login of a second is accepted, the session is live for the rest of it.
+    """
+    kind = F.coalesce("_kind", F.lit(0))
+    first = F.min(F.struct((kind < KIND_EITHER).alias("refused"), place.alias("place")))
+    return held.groupBy("_user", "_ts").agg(first.alias("first"), F.min(F.when(kind == KIND_BOTH, place)).alias("both")).select(
+        "_user", "_ts", F.col("first.place").alias("_place"), F.col("first.place._row").alias("_first"), F.col("both._row").alias("_both"))
+
+
+def _follow(held: DataFrame, place: Column, deciding: DataFrame, judged: DataFrame) -> DataFrame:
+    """Results of all logins of busy seconds, from that of each second's first deciding login."""
+    known = deciding.join(judged.select(
+        F.col("_row").alias("_first"), F.col("active").alias("_active"), F.col("accepted").alias("_accepted"),
+        F.col("session_start_s").alias("_start")), "_first")
+    later = place > F.col("_place")
+    active = F.col("_active") | (later & F.col("_accepted"))
+    accepted = F.when(F.col("_row") == F.col("_first"), F.col("_accepted")) \
+        .otherwise(later & (F.coalesce("_kind", F.lit(0)) == KIND_BOTH))
+    return held.join(known, ["_user", "_ts"]).withColumn("active", active).withColumn("accepted", accepted) \
+        .withColumn("session_start_s", F.when(F.col("active") | F.col("accepted"), F.col("_start")))
+
+
 def judge_sessions(
     logins: DataFrame,
     *,
@@ -375,6 +400,7 @@ def judge_sessions(
     for a login outside any session or inside a session that began before the
     data (carried in by ``initial``).  Sessions are thus rebuilt by a plain
     aggregation on (user, session_start_s), with no per-user window.
+    ``ttl_s`` is at least 1.
     """
     in_cols = logins.columns
     df = logins.withColumn("_user", F.col(user)).withColumn("_ts", F.col(ts).cast("long")) \
@@ -391,8 +417,19 @@ def judge_sessions(
     earlier = Window.partitionBy("_user", "_day").orderBy("_ts").rowsBetween(Window.unboundedPreceding, -1)
     piece = F.floor(F.coalesce(F.sum("count").over(earlier), F.lit(0)) / F.lit(hot_rows))
     start = F.min("_ts").over(Window.partitionBy("_user", "_day", "_piece"))
-    cuts = materialize(seconds.withColumn("_piece", piece).select("_user", "_ts", start.alias("_cut")))
-    df = df.join(cuts, ["_user", "_ts"], "left").withColumn("_slice", F.coalesce("_cut", "_day"))
+    cuts = materialize(seconds.withColumn("_piece", piece).select("_user", "_ts", "count", start.alias("_cut")))
+
+    busy = cuts.where(F.col("count") > hot_rows).select("_user", "_ts")
+    any_busy = not busy.isEmpty()
+    if any_busy:
+        held = materialize(df.join(busy, ["_user", "_ts"], "left_semi").withColumn("_row", F.monotonically_increasing_id()))
+        place = F.struct(*order, "_row")
+        deciding = materialize(_deciding_logins(held, place))
+        rows = deciding.select(F.explode(F.array_distinct(F.array("_first", "_both"))).alias("_row"))
+        df = df.join(busy, ["_user", "_ts"], "left_anti").unionByName(held.join(rows, "_row", "left_semi"), allowMissingColumns=True)
+        in_cols = [*in_cols, "_row"]
+
+    df = df.join(cuts.drop("count"), ["_user", "_ts"], "left").withColumn("_slice", F.coalesce("_cut", "_day"))
 
     if initial is not None:
         init = initial.select(
@@ -411,7 +448,7 @@ def judge_sessions(
         .mapInPandas(_compose_fn(ttl_s), _ENTER_SCHEMA)
 
     out_schema = T.StructType(
-        list(logins.schema.fields)
+        [df.schema[c] for c in in_cols]
         + [
             T.StructField("active", T.BooleanType()),
             T.StructField("accepted", T.BooleanType()),
@@ -419,4 +456,10 @@ def judge_sessions(
         ]
     )
     judged_in = parts.join(enters, ["_user", "_slice"]).sortWithinPartitions(*sort_keys)
-    return judged_in.mapInPandas(_judge_fn(ttl_s, in_cols), out_schema)
+    judged = judged_in.mapInPandas(_judge_fn(ttl_s, in_cols), out_schema)
+    if not any_busy:
+        return judged
+    judged = materialize(judged)
+    columns = [*logins.columns, "active", "accepted", "session_start_s"]
+    followed = _follow(held, place, deciding, judged.where(F.col("_row").isNotNull()))
+    return judged.where(F.col("_row").isNull()).select(columns).union(followed.select(columns))

@@ -133,3 +133,39 @@ def test_burst_of_one_account(spark):
     rows = [(u, t, k, i) for i, (u, t, k, _) in enumerate(rows)]
     want = dict(enumerate(replay_sessions([(u, t, k) for u, t, k, _ in rows])))
     assert _engine_rows(spark, rows, hot_rows=100) == want
+
+
+@pytest.mark.parametrize("ties", [False, True])
+def test_thousands_of_logins_in_one_second(spark, ties):
+    """Made-up seconds that hold far more logins than a slice should, some without a login that can be accepted."""
+    from brute import replay_sessions
+
+    rng = random.Random(8)
+    rows = []
+    for user in "abcdef":
+        for second in sorted(rng.sample(range(0, 3000, 100), 12)):
+            kinds = rng.choice([[0], [0, 0, 0, 1], [1], [0, 1, 2], [0] * 60 + [2], [2]])
+            rows += [(user, second, rng.choice(kinds)) for _ in range(rng.choice([1, 3, 150]))]
+    want = replay_sessions(rows)
+    if not ties:
+        assert _engine_rows(spark, [(*r, i) for i, r in enumerate(rows)], hot_rows=20) == dict(enumerate(want))
+        return
+    # Logins that share a place may be judged in any order; each second still accepts as many as one order does.
+    rows = [(u, t, 1, 7) for u, t, _ in rows]
+    want = replay_sessions([r[:3] for r in rows])
+    df = spark.createDataFrame(rows, "u string, t long, k long, o long")
+    out = judge_sessions(df, user="u", ts="t", kind="k", order=["o"], hot_rows=20).collect()
+    assert sorted(((r.u, r.t, r.active, r.accepted, r.session_start_s) for r in out), key=repr) == \
+        sorted(((u, t, *w) for (u, t, _, _), w in zip(rows, want)), key=repr)
+
+
+def test_saved_session_enters_a_busy_second(spark):
+    # Made-up logins: the saved session is live for user a and has expired for user b.
+    rows = [(u, 1000, k, i) for u in "ab" for i, k in enumerate([0, 1, 0, 1, 2, 1])]
+    df = spark.createDataFrame(rows, "u string, t long, k long, o long")
+    saved = spark.createDataFrame([("a", 500), ("b", 400)], "user_id string, saved_s long")
+
+    def judged(hot_rows):
+        out = judge_sessions(df, user="u", ts="t", kind="k", order=["o"], initial=saved, hot_rows=hot_rows)
+        return sorted(tuple(r) for r in out.fillna(-1).collect())
+    assert judged(3) == judged(100)
