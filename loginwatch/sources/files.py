@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loginwatch.sources.csv_records import read_csv_records
 from loginwatch.sources.versions import current_folders, publish
 
 PROFILE_CSV_SCHEMA = "UserID string, Location string, DeviceType string, Time bigint"
@@ -43,13 +44,14 @@ def read_geo_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_geo_ranges_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless ten-column range file; the first line is data, not a header."""
-    return spark.read.csv(path, schema=GEO_RANGES_CSV_SCHEMA, header=False, **_READ_CSV)
+    """Headerless ten-column range file, read by many tasks; the first line is data, not a header."""
+    return read_csv_records(spark, path, GEO_RANGES_CSV_SCHEMA, header=False, options=_READ_CSV)
 
 
 def read_cities_csv(spark: SparkSession, path: str) -> DataFrame:
-    """City populations with a header; only the named columns are kept, typed."""
-    raw = spark.read.csv(path, header=True, **_READ_CSV)
+    """City populations with a header, read by many tasks; only the named columns are kept, typed."""
+    names = spark.read.csv(path, header=True, **_READ_CSV).columns
+    raw = read_csv_records(spark, path, ", ".join(f"`{n}` string" for n in names), header=True, options=_READ_CSV)
     return raw.select(
         F.col("City").cast("string"), F.col("State").cast("string"),
         F.col("Population").try_cast("bigint").alias("Population"),
