@@ -45,3 +45,16 @@ def test_short_passage_shared_by_long_texts(spark):
 def test_texts_without_words(spark):
     rows = spark.createDataFrame([(None, ""), ("", "a"), ("a", "a")], "a string, b string")
     assert [r[0] for r in rows.select(fp.likeness(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b")))).collect()] == [1.0, 0.0, 1.0]
+
+
+def test_passages_stand_where_the_texts_agree(spark):
+    """Made-up texts: two passages of the first stand in the second in reverse order."""
+    def words(name, n):
+        return [f"{name}{i}" for i in range(n)]
+    a = words("a", 50) + words("p", 80) + words("b", 30) + words("q", 60)
+    b = words("q", 60) + words("c", 45) + words("p", 80)
+    rows = spark.createDataFrame([(" ".join(a), " ".join(b)), ("x " * 90, "x " * 80), ("", "a b c d e"), (None, None), ("one two", "one two")], "a string, b string")
+    found = [r[0] for r in rows.select(fp.passages(fp.anchors(F.col("a")), fp.anchors(F.col("b")))).collect()]
+    assert len(found[0]) == 2 and found[1:4] == [[], [], []] and len(found[4]) == 1
+    for p, whole in zip(found[0], (80, 60)):
+        assert a[p.start:p.start + p.n_words] == b[p.other_start:p.other_start + p.n_words] and whole - 20 < p.n_words <= whole
