@@ -130,3 +130,13 @@ def test_lagging_partitions_lose_nothing(spark, small_dir, tmp_path):
     consumers.start_minute_windows(stream, f"{tmp_path}/minutes", f"{tmp_path}/checkpoints/minutes", available_now=True).awaitTermination()
     got = sorted(tuple(r) for r in consumers.read_minute_windows(spark, f"{tmp_path}/minutes").collect())
     assert got == sorted(tuple(r) for r in verdicts_per_minute(judged).collect())
+
+
+def test_verdicts_that_depend_on_the_order(spark, odd_dir):
+    from loginwatch.plans.detection import classify_logins, order_sensitive_verdicts
+
+    by_arrival, _ = _arrival_expected(spark, odd_dir)
+    by_time = {(r.topic_partition, r.topic_offset): r.alert for r in classify_logins(spark, odd_dir).collect()}
+    want = {k: (by_time[k], alert) for k, (_, alert) in by_arrival.items() if by_time[k] != alert}
+    got = {(r.topic_partition, r.topic_offset): (r.batch_alert, r.stream_alert) for r in order_sensitive_verdicts(spark, odd_dir).collect()}
+    assert got == want and want
