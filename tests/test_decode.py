@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from brute import decode_value
 from loginwatch.operators.decode import decode_archive, decode_logins, unwrap_envelopes
 from loginwatch.sources.tables import LOGIN_MESSAGES
+from loginwatch.streaming.archive import archive_rows
 
 FIELDS = ["request_id", "user_id", "ts_s", "ip", "device", "is_last", "malformed"]
 
@@ -83,3 +84,11 @@ def test_archive_rows_are_distinct_and_flagged(spark):
                                      "DeviceType string, isLast string")
     got = sorted((r.RequestID, r.ts_s, r.malformed) for r in decode_archive(df).collect())
     assert got == [("r1", 1772323200, False), ("r2", None, True), ("r3", 5, True)]
+
+
+def test_each_field_is_read_once(spark):
+    """Looking into the parsed message is what decoding costs, so no lookup may be repeated for every field."""
+    messages = _messages(spark, [b"{}"])
+    for decode, most in ((decode_logins, 15), (unwrap_envelopes, 16), (archive_rows, 10)):
+        plan = decode(messages)._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.count("variant_get(") <= most, decode.__name__
