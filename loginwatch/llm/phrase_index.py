@@ -259,7 +259,7 @@ def contamination(docs: DataFrame, items: DataFrame, *, window: int = 10) -> Dat
     Other columns of either table are ignored.
     """
     with Workspace(docs.sparkSession, "phrase-index") as work:
-        index = work.write(build_index(docs))
+        index = work.write(build_index(docs), group_rows=1)  # a segment takes about 10 MB
         hits = search_index(index, items, window=window)
         # One position can be hit by several items, so positions are counted once for each document.
         per_doc = hits.groupBy("segment", "doc_no").agg(

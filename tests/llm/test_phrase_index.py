@@ -4,8 +4,11 @@ import random
 import re
 import tracemalloc
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loginwatch.llm import phrase_index
 
@@ -90,3 +93,18 @@ def test_shared_preambles_take_no_more_memory():
         assert rows >= 5000 and covered >= 30
         return peak
     assert search(1000) < 1.5 * search(10)
+
+
+def test_segments_are_stored_apart(spark, monkeypatch):
+    """A task holds a row group in memory, so segments must not pile up in one."""
+    groups, search = [], phrase_index.search_index
+
+    def spy(index, items, **options):
+        files = [pq.ParquetFile(unquote(urlparse(f).path)).metadata for f in index.inputFiles()]
+        groups.extend(m.row_group(i).num_rows for m in files for i in range(m.num_row_groups))
+        return search(index, items, **options)
+    monkeypatch.setattr(phrase_index, "search_index", spy)
+    docs = spark.range(3).coalesce(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), phrase_index.SEGMENT_WORDS).alias("text"))
+    items = spark.createDataFrame([("x", "other")], "item_id string, text string")
+    assert phrase_index.contamination(docs, items).count() == 3
+    assert groups == [1, 1, 1]
