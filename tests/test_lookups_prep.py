@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 
 from brute import integer_text, null_first_key
+from loginwatch.operators import prepare
 from loginwatch.plans import detection, lookups, monitoring, reporting
 from loginwatch.sources.files import read_profiles_csv
 
@@ -133,3 +134,13 @@ def test_distinct_users_daily_approx(spark, odd_dir):
         assert r.verdicts == counts[r.day]
         assert abs(r.users - len(users[r.day])) <= 0.02 * len(users[r.day])
         assert abs(r.alerted_users - len(alerted[r.day])) <= 0.02 * len(alerted[r.day])
+
+
+def test_trusted_endpoints_are_final_after_the_join(spark):
+    """The pairs of a city's users and addresses far outnumber both tables, so they must not be sorted for repeats."""
+    profiles = spark.createDataFrame([("u", "Here", "b,a,,b", 1), ("u", "Here", "b,a,,b", 2), ("v", "There", "a", 1)], "UserID string, Location string, DeviceType string, Time long")
+    geo = spark.createDataFrame([("1.0.0.1", "US", "S", "Here"), ("1.0.0.2", "US", "S", "Here")], "IP string, Country string, State string, city string")
+    found = prepare.trusted_endpoints(profiles, geo)
+    assert sorted(map(tuple, found.collect())) == [("u", ip, device) for ip in ("1.0.0.1", "1.0.0.2") for device in "ab"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
