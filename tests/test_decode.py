@@ -5,7 +5,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 
 from brute import decode_value
-from loginwatch.operators.decode import decode_archive, decode_logins, unwrap_envelopes
+from loginwatch.operators.decode import decode_archive, decode_logins, distinct_messages, unwrap_envelopes
 from loginwatch.sources.tables import LOGIN_MESSAGES
 from loginwatch.streaming.archive import archive_rows
 
@@ -92,3 +92,9 @@ def test_each_field_is_read_once(spark):
     for decode, most in ((decode_logins, 15), (unwrap_envelopes, 16), (archive_rows, 10)):
         plan = decode(messages)._jdf.queryExecution().optimizedPlan().toString()
         assert 0 < plan.count("variant_get(") <= most, decode.__name__
+
+
+def test_stored_copies_are_sorted_by_offset_first(spark):
+    copies = distinct_messages(_messages(spark, [b"{}", b"{}"]).union(_messages(spark, [b"{}"])))
+    assert copies.count() == 2
+    assert "Sort [topic_offset" in copies._jdf.queryExecution().executedPlan().toString()
