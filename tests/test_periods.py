@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from brute import decode_value, integer_text, null_first_key
+from loginwatch.operators.decode import decode_logins, distinct_messages, unwrap_envelopes
 from loginwatch.operators.sharing import linked_accounts
 from loginwatch.operators.warnings import issue_warnings
 from loginwatch.plans import detection, lookups, monitoring, periods, streams
@@ -152,6 +153,15 @@ def test_reprocessed_messages_match_a_repaired_table(spark, data_root, tmp_path,
     assert spark.read.text(f"{tmp_path}/out/verdicts").count() == sum(r.alert is not None for r in found) > 0
 
 
+def test_only_unread_messages_are_looked_at_again(spark, small_dir, tmp_path, monkeypatch):
+    decoded, opened = [], []
+    monkeypatch.setattr(periods, "decode_logins", lambda messages: decoded.append(messages) or decode_logins(messages))
+    monkeypatch.setattr(periods, "unwrap_envelopes", lambda messages: opened.append(messages) or unwrap_envelopes(messages))
+    periods.reprocess_quarantine(spark, small_dir, f"{tmp_path}/out")
+    assert len(decoded) == len(opened) == 1
+    assert 0 < distinct_messages(opened[0]).count() == decode_logins(decoded[0]).where("malformed").count()
+
+
 def _rows(df):
     return {tuple(r) for r in df.collect()}
 
