@@ -97,6 +97,18 @@ def test_small_hand_built_sessions(spark):
     assert _engine_rows(spark, rows, slice_s=600, hot_rows=1) == got
 
 
+def test_only_large_accounts_are_cut_into_slices(spark):
+    # Made-up logins: 30 of user a, 3 of user b.
+    rows = [(u, 100 * i, 1, i) for u, n in (("a", 30), ("b", 3)) for i in range(n)]
+    df = spark.createDataFrame(rows, "u string, t long, k long, o long")
+
+    def summarises(hot_rows):
+        out = judge_sessions(df, user="u", ts="t", kind="k", order=["o"], hot_rows=hot_rows)
+        return "MapInPandas" in out._jdf.queryExecution().toString()
+    assert summarises(10)
+    assert not summarises(30)
+
+
 def test_saved_session_carries_in(spark):
     rows = [("a", 1000, 1, 1), ("b", 1000, 1, 2)]
     df = spark.createDataFrame(rows, "u string, t long, k long, o long")
