@@ -133,10 +133,12 @@ def close_period(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     archive, geo, profiles, snapshot = old
     new_archive = materialize(archive.unionByName(landed_logins(messages).drop("appended_at")).distinct())
     refreshed = materialize(prepare.refresh_geo_lookup(prepare.prepare_geo_lookup(ranges, cities), geo).drop("change"))
-    located = locate.extend_lookup(decode_logins(messages).where(~F.col("malformed")), geo, ranges)
+    # Decoding costs more than reading the result twice; a malformed message has no address and no verdict.
+    readable = materialize(decode_logins(messages).where(~F.col("malformed")))
+    located = locate.extend_lookup(readable, geo, ranges)
     new_geo = materialize(refreshed.unionByName(located.join(refreshed.select("IP"), "IP", "left_anti")))
     new_profiles = prepare.refresh_profiles(prepare.build_profiles(new_archive, new_geo), profiles).drop("source")
-    sessions = detection.upsert_sessions(spark, data_dir).select(
+    sessions = detection.upsert_sessions(spark, data_dir, decoded=readable).select(
         F.col("user_id").alias("UserID"), F.col("last_accepted_s").cast("string").alias("LastLoginTime"))
     out_dir = out_dir or new_folder(spark, "closed-period")
     publish_tables(spark, out_dir, dict(zip(names, [new_archive, new_geo, new_profiles, sessions])))

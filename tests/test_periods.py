@@ -183,6 +183,14 @@ def test_closing_a_period_replaces_four_tables_at_once(spark, data_root, tmp_pat
     assert changes == {n: (len(old[n]), len(new[n]), len(new[n] - old[n]), len(old[n] - new[n])) for n in names}
 
 
+def test_closing_a_period_judges_the_messages_it_decoded(spark, small_dir, monkeypatch):
+    want = _rows(detection.upsert_sessions(spark, small_dir))
+    given = decode_logins(read_table(spark, small_dir, LOGIN_MESSAGES))
+    monkeypatch.setattr(detection, "decode_logins", None)
+    assert _rows(detection.upsert_sessions(spark, small_dir, decoded=given)) == want
+    assert periods.close_period(spark, small_dir).count() == 4
+
+
 def test_a_stopped_job_leaves_the_old_version(spark, tmp_path):
     root, one, two = str(tmp_path), spark.range(3), spark.range(5)
     publish_tables(spark, root, {"a": one, "b": one})
