@@ -94,6 +94,14 @@ def test_each_field_is_read_once(spark):
         assert 0 < plan.count("variant_get(") <= most, decode.__name__
 
 
+def test_copies_are_removed_from_the_fields_in_use(spark):
+    """A type needs no look of its own, and no whole message is shuffled to find its copies."""
+    messages = _messages(spark, [b"{}"])
+    assert decode_logins(messages)._jdf.queryExecution().optimizedPlan().toString().count("variant_get(") <= 8
+    plan = decode_logins(messages).select("user_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(user_id" in plan and "first(value" not in plan and "first(request_id" not in plan
+
+
 def test_stored_copies_are_sorted_by_offset_first(spark):
     copies = distinct_messages(_messages(spark, [b"{}", b"{}"]).union(_messages(spark, [b"{}"])))
     assert copies.count() == 2
