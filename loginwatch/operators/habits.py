@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loginwatch.operators.enrich import choose_profiles, locations
+from loginwatch.operators.enrich import choose_profiles
 from loginwatch.operators.prepare import archive_cities
 from loginwatch.sources.materialize import materialize
 
@@ -37,30 +37,38 @@ def learn_habits(archive: DataFrame, profiles: DataFrame, geo: DataFrame) -> Dat
     return own.unionByName(users).unionByName(common.select(F.lit(None).cast("string").alias("user_id"), "kind", "value", F.lit(0.0).alias("logins"), "share"))
 
 
-def _evidence(logins: DataFrame, habits: DataFrame, kind: str, column: str) -> DataFrame:
-    """Add how much more often the account than an average one shows this value, as a logarithm."""
-    own = habits.where(F.col("kind") == kind)
-    use = own.where("user_id is not null and value is not null").select(F.col("user_id").alias("account"), F.col("value").alias(column), F.col("logins").alias("_n"))
-    all_use = own.where("user_id is not null and value is null").select(F.col("user_id").alias("account"), F.col("logins").alias("_all"))
-    common = own.where("user_id is null").select(F.col("value").alias(column), F.col("share").alias("_share"))
-    joined = logins.join(use, ["account", column], "left").join(all_use, "account", "left").join(common, column, "left")
+def with_past_logins(accounts: DataFrame, habits: DataFrame) -> DataFrame:
+    """Add to a table of accounts (``account`` and more) how many logins each was learned from: ``past_city`` and ``past_device``."""
+    past = habits.where("user_id is not null and value is null").groupBy(F.col("user_id").alias("account")).agg(
+        *[F.max(F.when(F.col("kind") == kind, F.col("logins"))).alias(f"past_{kind}") for kind in ("city", "device")])
+    return accounts.join(past, "account", "left")
+
+
+def _evidence(logins: DataFrame, habits: DataFrame, common: DataFrame, kind: str, column: str) -> DataFrame:
+    """Replace ``column`` by how much more often the account than an average one shows this value, as a logarithm."""
+    use = habits.where((F.col("kind") == kind) & F.col("user_id").isNotNull() & F.col("value").isNotNull()).select(
+        F.col("user_id").alias("account"), F.col("value").alias(column), F.col("logins").alias("_n"))
+    shares = common.where(F.col("kind") == kind).select(F.col("value").alias(column), F.col("share").alias("_share"))
+    joined = logins.join(use, ["account", column], "left").join(shares, column, "left")
     share = F.coalesce("_share", F.lit(1e-6))
-    expected = (F.coalesce("_n", F.lit(0.0)) + COMMON_LOGINS * share) / (F.coalesce("_all", F.lit(0.0)) + COMMON_LOGINS)
-    return joined.withColumn(f"_{kind}", F.ln(expected / share)).drop("_n", "_all", "_share")
+    expected = (F.coalesce("_n", F.lit(0.0)) + COMMON_LOGINS * share) / (F.coalesce(f"past_{kind}", F.lit(0.0)) + COMMON_LOGINS)
+    return joined.withColumn(f"_{column}", F.ln(expected / share)).drop(column, "_n", "_share")
 
 
-def foreign_score(logins: DataFrame, habits: DataFrame, geo: DataFrame) -> DataFrame:
-    """``logins`` (account, ip, device and more) with ``score``: 0 to 1, higher where someone else is likelier.
+def foreign_score(logins: DataFrame, habits: DataFrame) -> DataFrame:
+    """``logins`` with ``score``, 0 to 1 and higher where someone else is likelier, in place of what it is made of.
 
-    An account without past logins and profile scores 0.5.
+    That is the login's city, state and device and what :func:`with_past_logins`
+    tells of its ``account``.  An account without past logins and profile scores 0.5.
+    Each value is looked up in a shuffle of all logins, so the rows lose it right
+    after; the shares of all users are stored apart, where Spark sees how small they are.
     """
-    placed = logins.join(locations(geo).select("ip", "city", "state"), "ip", "left")
-    judged = _evidence(_evidence(placed, habits, "city", "city"), habits, "device", "device")
+    common = materialize(habits.where("user_id is null"))
+    judged = _evidence(logins, habits, common, "device", "device").drop("past_device")
     # A home can be a state; then the profile's logins stand under its name.
-    state = judged.withColumnRenamed("_city", "_town")
-    judged = _evidence(state, habits, "city", "state")
-    evidence: Column = F.greatest("_town", "_city") + F.col("_device")
-    return judged.withColumn("score", 1 / (1 + F.exp(evidence))).drop("_town", "_city", "_device", "city", "state")
+    judged = _evidence(_evidence(judged, habits, common, "city", "city"), habits, common, "city", "state")
+    evidence: Column = F.greatest("_city", "_state") + F.col("_device")
+    return judged.withColumn("score", 1 / (1 + F.exp(evidence))).drop("_city", "_state", "_device", "past_city")
 
 
 def next_users(users: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from loginwatch.plans.streams import new_run, run_detector
 from loginwatch.sources.files import write_records, write_table
 from loginwatch.sources.materialize import materialize, new_folder
 from loginwatch.sources.tables import (
-    CITY_POPULATION, GEO_RANGES, IP_LOCATIONS, LOGIN_ARCHIVE, LOGIN_MESSAGES, SESSION_SNAPSHOT, USER_PROFILES, read_table, read_tables,
+    CITY_POPULATION, GEO_RANGES, IP_LOCATIONS, LOGIN_ARCHIVE, LOGIN_MESSAGES, SESSION_SNAPSHOT, USER_PROFILES, read_tables,
 )
 from loginwatch.sources.versions import current_folders, publish_tables
 from loginwatch.streaming.archive import archive_rows
@@ -96,15 +96,17 @@ def score_foreign_logins(spark: SparkSession, data_dir: str, model_path: str | N
     if model_path is None:
         model_path = new_folder(spark, "habits") + "/model"
         save_habits(spark, data_dir, model_path)
-    model, geo = spark.read.schema(habits.HABITS_SCHEMA).parquet(model_path), read_table(spark, data_dir, IP_LOCATIONS)
-    messages, profiles = read_tables(spark, data_dir, LOGIN_MESSAGES, USER_PROFILES)
-    logins = materialize(enrich.resolved_logins(decode_logins(messages), profiles, geo).select(*MESSAGE_KEY, "user_id", "ip", "device"))
-    paired = logins.join(materialize(habits.next_users(logins)), "user_id")
-    accounts = F.inline(F.array(*[F.struct(F.col(c).alias("account"), F.lit(c == "user_id").alias("own")) for c in ("user_id", "other_user")]))
-    scored = habits.foreign_score(paired.select("*", accounts), model, geo)
-    return scored.groupBy(*MESSAGE_KEY, "user_id", "other_user").agg(
-        F.max(F.when(F.col("own"), F.col("score"))).alias("score"), F.max(F.when(~F.col("own"), F.col("score"))).alias("other_score"),
-    ).select(*MESSAGE_KEY, "user_id", "score", "other_user", "other_score")
+    model = spark.read.schema(habits.HABITS_SCHEMA).parquet(model_path)
+    messages, profiles, geo = read_tables(spark, data_dir, LOGIN_MESSAGES, USER_PROFILES, IP_LOCATIONS)
+    logins = materialize(enrich.resolved_logins(decode_logins(messages), profiles, geo).select(*MESSAGE_KEY, "user_id", "city", "state", "device"))
+    both = F.inline(F.array(*[F.struct(F.col(c).alias("account"), F.lit(c == "user_id").alias("own")) for c in ("user_id", "other_user")]))
+    accounts = materialize(habits.with_past_logins(habits.next_users(logins).select("user_id", both), model))
+    # The accounts tell which user is which, so the many rows do without these names.
+    scored = habits.foreign_score(logins.join(accounts, "user_id").drop("user_id"), model)
+    own, other = F.col("own"), ~F.col("own")
+    return scored.groupBy(*MESSAGE_KEY).agg(
+        F.max(F.when(own, F.col("account"))).alias("user_id"), F.max(F.when(own, F.col("score"))).alias("score"),
+        F.max(F.when(other, F.col("account"))).alias("other_user"), F.max(F.when(other, F.col("score"))).alias("other_score"))
 
 
 # Closing --------------------------------------------------------------------

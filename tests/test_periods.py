@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from brute import decode_value, integer_text, null_first_key
+from loginwatch.operators import habits
 from loginwatch.operators.decode import decode_logins, distinct_messages, unwrap_envelopes
 from loginwatch.operators.sharing import linked_accounts
 from loginwatch.operators.warnings import issue_warnings
@@ -204,6 +205,21 @@ def test_a_stopped_job_leaves_the_old_version(spark, tmp_path):
     assert {n: spark.read.parquet(f).count() for n, f in current_folders(spark, root).items()} == {"a": 5, "b": 3}
 
 
+def test_scored_rows_lose_what_they_were_scored_by(spark):
+    # A made-up model: one account with ten logins from Cor on IOS.
+    model = spark.createDataFrame([
+        ("7", "city", "Cor", 10.0, 0.5), ("7", "city", None, 10.0, None), (None, "city", "Cor", 0.0, 0.5),
+        ("7", "device", "IOS", 10.0, 0.5), ("7", "device", None, 10.0, None), (None, "device", "IOS", 0.0, 0.5)], habits.HABITS_SCHEMA)
+    logins = spark.createDataFrame([
+        (1, "7", "Cor", None, "IOS"), (2, "7", "Kra", "Cor", "IOS"), (3, "7", "Kra", None, "Windows"), (4, "8", "Cor", None, "IOS"),
+    ], "id int, account string, city string, state string, device string")
+    scored = habits.foreign_score(habits.with_past_logins(logins, model), model)
+    assert sorted(scored.columns) == ["account", "id", "score"]
+    score = {r.id: r.score for r in scored.collect()}
+    own = (10.5 / 11 / 0.5) ** 2
+    assert score == pytest.approx({1: 1 / (1 + own), 2: 1 / (1 + own), 3: 1 / (1 + 1 / 11 / 11), 4: 0.5})
+
+
 def test_foreign_logins_are_told_apart(spark, medium_dir):
     rows = periods.score_foreign_logins(spark, medium_dir).collect()
     users = sorted({r.user_id for r in rows}, key=str.encode)
